@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from jobmart.session import ship_package
+
 # ASCII white space as the cleanup step understands it (no-break space excluded).
 ASCII_WS = "[ \\t\\n\\x0B\\f\\r]+"
 # Any Unicode white space, no-break space included.
@@ -26,6 +28,7 @@ nfc_udf = pandas_udf(_nfc_series, T.StringType())
 
 def nfc(col: Column | str) -> Column:
     """Unicode NFC form of a string column (Spark has no built-in for it)."""
+    ship_package()
     return nfc_udf(F.col(col) if isinstance(col, str) else col)
 
 

@@ -62,10 +62,12 @@ def salary_fields(col: Column | str) -> dict[str, Column]:
     count = F.size(numbers)
     is_usd = F.coalesce(text.contains("usd"), F.lit(False))
     currency = F.when(is_usd, F.lit("USD")).when(count > 0, F.lit("VND"))
-    scaled = F.transform(
-        numbers, lambda n: F.when(~is_usd & (n >= MILLION), n / MILLION).otherwise(n))
-    first = F.get(scaled, 0)
-    second = F.get(scaled, 1)
+
+    def scaled(n: Column) -> Column:
+        return F.when(~is_usd & (n >= MILLION), n / MILLION).otherwise(n)
+
+    first = scaled(F.get(numbers, 0))
+    second = scaled(F.get(numbers, 1))
     before = F.regexp_extract(joined, "^([^0-9]*)", 1)
     has_from = F.lit(False)
     for word in FROM_WORDS:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
 WORK_CONF = "spark.jobmart.workDir"
+_SHIPPED: set[str] = set()
 
 
 def build_session(master: str = "local[8]", app: str = "jobmart", **conf: str) -> SparkSession:
@@ -76,3 +78,30 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make the ``jobmart`` package importable in Python workers, once per application.
+
+    Python UDFs are pickled by reference to their module, so every worker must
+    import the package.  A zip of the installed package is added with
+    ``addPyFile``, which Spark distributes to every executor.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="jobmart-pkg-")
+    archive = os.path.join(folder, "jobmart.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
