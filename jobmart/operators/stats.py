@@ -6,26 +6,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_median(df: DataFrame, groups: list[str], value: str, out: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, groups: list[str], value: str, out: str = "median",
+                 count_out: str | None = None, mean_out: str | None = None) -> DataFrame:
     """Exact median per group: the middle value, or the mean of the two middle values.
 
     Values are first counted per (group, value) with map-side combine, so a
     task only ever sees distinct values of a group, never all of its rows.
     A running sum over those counts finds the one or two middle positions.
+    ``count_out`` and ``mean_out`` add the group's row count and mean from the
+    same counts, so a report needs no second pass over its input.
     """
     counts = df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
     ordered = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*groups)
     ranked = counts.select(
-        *groups, value,
+        *groups, value, "_n",
         F.sum("_n").over(ordered).alias("_upto"),
         F.sum("_n").over(whole).alias("_total"),
     )
     low = F.floor((F.col("_total") + 1) / 2)
     high = F.floor(F.col("_total") / 2) + 1
-    return ranked.groupBy(*groups).agg(
-        ((F.min(F.when(F.col("_upto") >= low, F.col(value))) +
-          F.min(F.when(F.col("_upto") >= high, F.col(value)))) / 2).alias(out))
+    aggs = [((F.min(F.when(F.col("_upto") >= low, F.col(value))) +
+              F.min(F.when(F.col("_upto") >= high, F.col(value)))) / 2).alias(out)]
+    if count_out:
+        aggs.append(F.sum("_n").alias(count_out))
+    if mean_out:
+        aggs.append((F.sum(F.col(value) * F.col("_n")) / F.sum("_n")).alias(mean_out))
+    return ranked.groupBy(*groups).agg(*aggs)
 
 
 def top_k_per_group(counts: DataFrame, groups: list[str], order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:

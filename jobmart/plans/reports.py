@@ -79,9 +79,8 @@ def vnd_midpoints(rows: DataFrame) -> DataFrame:
 def salary_by_city(spark: SparkSession, base: str) -> DataFrame:
     """Median (exact) and mean salary midpoint in million VND per city key."""
     mids = with_city(vnd_midpoints(trusted(spark, base, with_ids=False).select("salary", "job_city")))
-    stats = mids.groupBy("city").agg(F.count(F.lit(1)).alias("postings"), F.avg("midpoint").alias("avg_midpoint"))
-    median = exact_median(mids, ["city"], "midpoint", "median_midpoint")
-    return stats.join(median, "city").select("city", "postings", "median_midpoint", "avg_midpoint")
+    stats = exact_median(mids, ["city"], "midpoint", "median_midpoint", count_out="postings", mean_out="avg_midpoint")
+    return stats.select("city", "postings", "median_midpoint", "avg_midpoint")
 
 
 def approx_salary_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:

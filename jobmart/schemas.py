@@ -133,3 +133,32 @@ KEY_LENGTH = 50
 SALARY_LENGTH = 255
 
 STAR_TABLES = list(DIMENSIONS) + [FACT_TABLE]
+
+# Classes of the posting page (matched as whole class tokens).
+PAGE_TITLE_CLASS = "job-detail__info--title"
+PAGE_DEADLINE_CLASS = "job-detail__info--deadline"
+PAGE_BOX_CLASS = "job-detail__info--section"
+PAGE_BOX_LABEL_CLASS = "job-detail__info--section-content-title"
+PAGE_BOX_VALUE_CLASS = "job-detail__info--section-content-value"
+PAGE_SECTION_CLASS = "job-description__item"
+PAGE_SECTION_CONTENT_CLASS = "job-description__item--content"
+PAGE_SECTION_TITLE_TAG = "h3"
+# Company fields: (enclosing class, value class) of a descendant selector.
+PAGE_COMPANY_FIELDS = {
+    "company_name": ("company-name", "name"),
+    "company_scale": ("company-scale", "company-value"),
+    "company_field": ("company-field", "company-value"),
+    "company_address": ("company-address", "company-value"),
+}
+# Posting links on a listing page: anchors below an element of this class.
+LISTING_LINK_CLASS = "title"
+
+# Columns of an extracted posting, in the crawler's order, and of its web CSV.
+EXTRACTED_TEXT_COLUMNS = [
+    "job_title", "company_name", "company_scale", "company_field", "company_address", "salary",
+    "year_of_experience", "job_city", "due_date",
+]
+EXTRACTED_COLUMNS = ["line_no", "url"] + EXTRACTED_TEXT_COLUMNS + ["sections"]
+
+# One JSON Lines record of the page archive.
+ARCHIVE_RECORD = T.StructType([T.StructField("url", T.StringType()), T.StructField("html", T.StringType())])

@@ -1,7 +1,7 @@
 """Layer storage: all-or-nothing Parquet writes and reads of stored layers.
 
-A layer is written to a staging folder next to its target and then moved into
-place with one rename, so a reader never sees a half-written layer and a job
+A layer is written to a hidden staging folder next to its target and then
+moved into place with one rename, so a reader never sees a half-written layer and a job
 stopped midway leaves nothing behind under the target name.  Completed
 layers carry Spark's ``_SUCCESS`` marker, which a restart uses to skip them.
 """
@@ -19,6 +19,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def _sibling(path: str, role: str) -> str:
+    """A fresh hidden folder next to ``path``; Spark's file listing skips names starting with '_'."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_{role}-{uuid.uuid4().hex[:8]}-{name}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
     return bool(fs.exists(hpath))
@@ -39,7 +45,7 @@ def write_layer(df: DataFrame, path: str, files: int | None = None, partition_by
     """
     spark = df.sparkSession
     out = df.repartition(files) if files else df
-    staging = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex[:8]}"
+    staging = _sibling(path, "staging")
     writer = out.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -47,7 +53,7 @@ def write_layer(df: DataFrame, path: str, files: int | None = None, partition_by
     fs, target, jvm = _fs(spark, path)
     staged = jvm.org.apache.hadoop.fs.Path(staging)
     if fs.exists(target):
-        retired = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.__retired-{uuid.uuid4().hex[:8]}")
+        retired = jvm.org.apache.hadoop.fs.Path(_sibling(path, "retired"))
         if not fs.rename(target, retired):
             raise IOError(f"could not move the old layer aside: {path}")
         if not fs.rename(staged, target):
@@ -67,3 +73,12 @@ def write_compacted(df: DataFrame, path: str, files: int = 1) -> str:
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
     """Scan a stored layer."""
     return spark.read.parquet(path)
+
+
+def list_files(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """Data files directly below ``path``: name -> (length, modification time)."""
+    fs, hpath, _ = _fs(spark, path)
+    if not fs.exists(hpath):
+        return {}
+    return {s.getPath().getName(): (int(s.getLen()), int(s.getModificationTime()))
+            for s in fs.listStatus(hpath) if s.isFile() and not s.getPath().getName().startswith(("_", "."))}
