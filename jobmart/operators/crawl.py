@@ -90,6 +90,20 @@ def latest_by_url(rows: DataFrame, columns: list[str], time_col: str = "fetched_
             .select("url", *[F.col(f"_l.{c}").alias(c) for c in picked], "downloads"))
 
 
+def merge_latest(stored: DataFrame, fresh: DataFrame, time_col: str = "fetched_at", tie_col: str = "line_no") -> DataFrame:
+    """Upsert rows of ``latest_by_url`` into a stored table of the same shape.
+
+    A fresh row replaces the stored one only when its (time, tie) is greater,
+    so a late download never overwrites a newer one; downloads add up.
+    """
+    picked = [c for c in stored.columns if c not in ("url", "downloads")]
+    return (stored.unionByName(fresh)
+            .groupBy("url").agg(
+                F.max_by(F.struct(*picked), F.struct(time_col, tie_col)).alias("_l"),
+                F.sum("downloads").alias("downloads"))
+            .select("url", *[F.col(f"_l.{c}").alias(c) for c in picked], "downloads"))
+
+
 def repost_changes(pages: DataFrame) -> DataFrame:
     """URLs with at least two pages: downloads, distinct HTML versions, first and last fetch.
 

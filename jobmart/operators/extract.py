@@ -58,18 +58,27 @@ def posting_record(page: str) -> dict:
     return record
 
 
-def _posting_batches(batches: Iterator[pa.RecordBatch], html_col: str) -> Iterator[pa.RecordBatch]:
+def _rejected(reason: str) -> dict:
+    record: dict = {c: None for c in EXTRACTED_TEXT_COLUMNS + ["sections"]}
+    record["error"] = reason
+    return record
+
+
+def _posting_batches(batches: Iterator[pa.RecordBatch], html_col: str,
+                     error_col: str | None = None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keep = [name for name in batch.schema.names if name != html_col]
+        keep = [name for name in batch.schema.names if name not in (html_col, error_col)]
         columns: dict[str, list] = {c: [] for c in EXTRACTED_TEXT_COLUMNS + ["sections", "error"]}
-        for page in batch.column(html_col).to_pylist():
-            try:
-                record = posting_record(page)
-                record["error"] = None
-            except Exception as exc:  # a page the parser cannot read becomes a reject
-                record = {c: None for c in EXTRACTED_TEXT_COLUMNS}
-                record["sections"] = None
-                record["error"] = f"{EXTRACT_FAILED}: {type(exc).__name__}"
+        prior = batch.column(error_col).to_pylist() if error_col else [None] * batch.num_rows
+        for page, known in zip(batch.column(html_col).to_pylist(), prior):
+            if known is not None:
+                record = _rejected(known)
+            else:
+                try:
+                    record = posting_record(page)
+                    record["error"] = None
+                except Exception as exc:  # a page the parser cannot read becomes a reject
+                    record = _rejected(f"{EXTRACT_FAILED}: {type(exc).__name__}")
             for c in columns:
                 columns[c].append(record[c])
         arrays = [batch.column(c) for c in keep]
@@ -79,6 +88,12 @@ def _posting_batches(batches: Iterator[pa.RecordBatch], html_col: str) -> Iterat
         yield pa.RecordBatch.from_arrays(arrays, names=keep + EXTRACTED_TEXT_COLUMNS + ["sections", "error"])
 
 
+def _extracted_schema(pages: DataFrame, html_col: str, error_col: str | None) -> T.StructType:
+    keep = [f for f in pages.schema.fields if f.name not in (html_col, error_col)]
+    return T.StructType(keep + [T.StructField(c, T.StringType()) for c in EXTRACTED_TEXT_COLUMNS]
+                        + [T.StructField("sections", SECTION_TYPE), T.StructField("error", T.StringType())])
+
+
 def extract_postings(pages: DataFrame, html_col: str = "html") -> tuple[DataFrame, DataFrame]:
     """(postings, rejects) from rows holding a page's HTML.
 
@@ -88,14 +103,25 @@ def extract_postings(pages: DataFrame, html_col: str = "html") -> tuple[DataFram
     ship_package(pages.sparkSession)
     if "error" in pages.columns:
         pages = pages.drop("error")
-    keep = [f for f in pages.schema.fields if f.name != html_col]
-    out = T.StructType(keep + [T.StructField(c, T.StringType()) for c in EXTRACTED_TEXT_COLUMNS]
-                       + [T.StructField("sections", SECTION_TYPE), T.StructField("error", T.StringType())])
+    out = _extracted_schema(pages, html_col, None)
     extracted = pages.mapInArrow(lambda it: _posting_batches(it, html_col), out)
     return (extracted.filter(F.col("error").isNull()).drop("error"),
             extracted.filter(F.col("error").isNotNull()))
 
 
+def extract_marked(rows: DataFrame, html_col: str = "html", error_col: str = "error") -> DataFrame:
+    """Every row with the extracted fields and one ``error`` column, in a single pass.
+
+    A row that arrives with an error keeps it and is not parsed; a page whose
+    parse raises gets the extraction error.  Postings are the rows whose
+    ``error`` is NULL.  Streams use this form, so that one scan of a batch
+    yields both postings and rejects.
+    """
+    ship_package(rows.sparkSession)
+    out = _extracted_schema(rows, html_col, error_col)
+    return rows.mapInArrow(lambda it: _posting_batches(it, html_col, error_col), out)
+
+
 def _link_batches(batches: Iterator[pa.RecordBatch], html_col: str, outer_class: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = [name for name in batch.schema.names if name != html_col]

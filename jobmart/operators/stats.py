@@ -48,3 +48,36 @@ def top_k_per_group(counts: DataFrame, groups: list[str], order: list[Column], k
 def share_of_total(df: DataFrame, count_col: str, out: str = "share") -> DataFrame:
     """``count_col`` divided by its sum over all rows of a small aggregated frame."""
     return df.withColumn(out, F.col(count_col) / F.sum(count_col).over(Window.partitionBy()))
+
+
+# Rows per bucket of the ordered scan below; the bucket table has one row per bucket.
+SCAN_BUCKET_ROWS = 1_000_000
+
+
+def max_before(df: DataFrame, order_col: str, value_col: str, out: str, carry: object = None) -> DataFrame:
+    """Add ``out``: the greatest ``value_col`` among rows with a smaller integer ``order_col``.
+
+    ``carry`` is a value that precedes every row (the running maximum of
+    earlier input).  The scan is distributed: rows are cut into contiguous
+    ranges of the order column, each range's maximum is taken in parallel,
+    the maxima of all earlier ranges come from a small table of one row per
+    range (broadcast, its size fixed by the bucket count), and only the
+    running maximum inside one range needs ordered rows, so no task holds more
+    than one range.  One aggregate over the input sizes the ranges.
+    """
+    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if bounds["n"] == 0:
+        return df.withColumn(out, F.lit(carry).cast(df.schema[value_col].dataType))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(partitions, -(-bounds["n"] // SCAN_BUCKET_ROWS))
+    width = max(1, -(-(bounds["hi"] - bounds["lo"] + 1) // buckets))
+    tagged = df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(bounds["lo"])) / F.lit(width)))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (tagged.groupBy("_bucket").agg(F.max(value_col).alias("_m"))
+               .select("_bucket", F.max("_m").over(earlier).alias("_before")))
+    inside = Window.partitionBy("_bucket").orderBy(F.col(order_col)).rangeBetween(Window.unboundedPreceding, -1)
+    scanned = tagged.join(F.broadcast(carried), "_bucket", "left")
+    parts = [F.col("_before"), F.max(value_col).over(inside)]
+    if carry is not None:
+        parts.append(F.lit(carry).cast(df.schema[value_col].dataType))
+    return scanned.withColumn(out, F.greatest(*parts)).drop("_bucket", "_before")

@@ -58,10 +58,15 @@ def read_archive_files(spark: SparkSession, path: str, schema: T.StructType = AR
                       F.when(bad, F.lit(MALFORMED)).alias("error"))
 
 
+def mark_pages(parsed: DataFrame) -> DataFrame:
+    """Parsed lines with ``error`` also set to 'html_missing' where a record has NULL html."""
+    reason = F.coalesce(F.col("error"), F.when(F.col("html").isNull(), F.lit(NO_HTML)))
+    return parsed.withColumn("error", reason)
+
+
 def page_rows(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(pages with HTML, rejects): a parsed line with NULL html is rejected as 'html_missing'."""
-    reason = F.coalesce(F.col("error"), F.when(F.col("html").isNull(), F.lit(NO_HTML)))
-    marked = parsed.withColumn("error", reason)
+    marked = mark_pages(parsed)
     return marked.filter(F.col("error").isNull()), marked.filter(F.col("error").isNotNull())
 
 

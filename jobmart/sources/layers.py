@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
@@ -26,13 +26,13 @@ def _sibling(path: str, role: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, path)
+    fs, hpath, _ = filesystem(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished layer."""
-    fs, hpath, jvm = _fs(spark, path)
+    fs, hpath, jvm = filesystem(spark, path)
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")))
 
 
@@ -50,7 +50,7 @@ def write_layer(df: DataFrame, path: str, files: int | None = None, partition_by
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(staging)
-    fs, target, jvm = _fs(spark, path)
+    fs, target, jvm = filesystem(spark, path)
     staged = jvm.org.apache.hadoop.fs.Path(staging)
     if fs.exists(target):
         retired = jvm.org.apache.hadoop.fs.Path(_sibling(path, "retired"))
@@ -77,8 +77,23 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
 
 def list_files(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
     """Data files directly below ``path``: name -> (length, modification time)."""
-    fs, hpath, _ = _fs(spark, path)
+    fs, hpath, _ = filesystem(spark, path)
     if not fs.exists(hpath):
         return {}
     return {s.getPath().getName(): (int(s.getLen()), int(s.getModificationTime()))
             for s in fs.listStatus(hpath) if s.isFile() and not s.getPath().getName().startswith(("_", "."))}
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible folders directly below ``path``."""
+    fs, hpath, _ = filesystem(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)
+                  if s.isDirectory() and not s.getPath().getName().startswith(("_", ".")))
+
+
+def remove_layer(spark: SparkSession, path: str) -> None:
+    """Delete a layer this process wrote and no longer needs."""
+    fs, hpath, _ = filesystem(spark, path)
+    fs.delete(hpath, True)
