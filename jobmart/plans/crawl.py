@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.sections import sections_to_json
+from jobmart.functions.text import strip_url_suffix
 from jobmart.functions.values import salary_fields
 from jobmart.operators import crawl as C
 from jobmart.operators.extract import extract_links, extract_postings as extract_records
@@ -208,3 +209,55 @@ def append_pages(spark: SparkSession, base: str) -> DataFrame:
     if changed:
         raise IOError(f"appending rewrote earlier archive files: {changed}")
     return A.read_archive_files(spark, path).select("url", "html")
+
+
+def _stage(df: DataFrame, stage: str, col: str = "url") -> DataFrame:
+    """One row: stage, rows and distinct URLs without query and fragment."""
+    return df.select(F.lit(stage).alias("stage"), F.count(F.lit(1)).alias("rows"),
+                     F.countDistinct(strip_url_suffix(col)).alias("urls"))
+
+
+def crawl_job_site(spark: SparkSession, base: str) -> DataFrame:
+    """The whole crawl in one run, with the rows and distinct URLs each stage left behind.
+
+    Listing pages give posting links, written as the link file.  The
+    recorded downloads of linked URLs go through the retry rule; usable pages
+    of links that the archive does not hold yet are appended to it as JSON
+    Lines.  Every archived page is extracted and written as the web CSV.
+    Links and pages meet on the URL without query and fragment, and only
+    distinct keys take part in the joins.
+    """
+    root = fresh_dir(spark, "crawl")
+    links = read_layer(spark, write_layer(
+        listing_links(spark, base).select("listing_url", "fetched_at", "pos", "href"), f"{root}/listing_links"))
+    link_file = write_lines(links, "href", f"{root}/link_file")
+    linked = read_link_text(spark, link_file)
+    keys = linked.select(strip_url_suffix("url").alias("_key")).distinct()
+
+    downloads = C.usable_pages(table(spark, base, "fetch_log")).withColumn("_key", strip_url_suffix("url"))
+    fetched = read_layer(spark, write_layer(downloads.join(keys, "_key", "left_semi").drop("_key"),
+                                            f"{root}/downloads"))
+    pages, _ = A.page_rows(parsed_archive(spark, base))
+    held = pages.filter(F.col("html") != "").select(strip_url_suffix("url").alias("_key")).distinct()
+    new_pages = (fetched.withColumn("_key", strip_url_suffix("url")).join(held, "_key", "left_anti")
+                 .select("url", F.col("body").alias("html")))
+    delta = append_pages_to(new_pages, f"{root}/archive_delta", first=True)
+    archived = pages.select("url", "html").unionByName(A.read_archive_files(spark, delta).select("url", "html"))
+
+    postings, rejects = extract_records(archived)
+    stored = read_layer(spark, write_layer(postings, f"{root}/postings"))
+    write_layer(rejects, f"{root}/rejects")
+    csv_path = f"{root}/web_csv"
+    export_web_csv_to(stored, csv_path)
+    exported = (read_csv(spark, csv_path, multiline=True) if path_exists(spark, csv_path)
+                else spark.createDataFrame([], "url string"))
+    stages = [
+        _stage(links, "listing_links", "href"),
+        _stage(linked, "link_file"),
+        _stage(fetched, "downloaded"),
+        _stage(A.read_archive_files(spark, delta), "appended"),
+        _stage(archived, "archived"),
+        _stage(stored, "extracted"),
+        _stage(exported, "web_csv"),
+    ]
+    return reduce(DataFrame.unionByName, stages)
