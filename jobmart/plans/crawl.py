@@ -261,3 +261,99 @@ def crawl_job_site(spark: SparkSession, base: str) -> DataFrame:
         _stage(exported, "web_csv"),
     ]
     return reduce(DataFrame.unionByName, stages)
+
+
+# Reference SQL (DuckDB dialect, input tables as views under their names) for the
+# jobs above whose result plain SQL can state.  Times are bucketed in UTC.
+
+# Stripped non-blank link file lines, repeats kept.
+LINK_FILE_LINES_SQL = """
+SELECT line_no, trim(line, ' ' || chr(9) || chr(13) || chr(10)) AS url
+FROM link_lines
+WHERE trim(line, ' ' || chr(9) || chr(13) || chr(10)) <> ''
+"""
+
+# Downloader answers and distinct URLs per UTC day and status.
+ANSWERS_PER_DAY_SQL = """
+SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day, status,
+       COUNT(*) AS responses, COUNT(DISTINCT url) AS urls
+FROM fetch_log
+GROUP BY 1, 2
+"""
+
+# The deciding answer per URL under the retry rule, where it is a usable page.
+USABLE_ANSWERS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY attempt, fetched_at, fetch_id) AS rn
+  FROM fetch_log
+  WHERE attempt BETWEEN 1 AND 3 AND status <> 429
+)
+SELECT url, attempt, fetched_at, body
+FROM ranked
+WHERE rn = 1 AND status = 200 AND body IS NOT NULL AND body <> ''
+"""
+
+# Answers, throttled answers, largest attempt and whether a page was kept, per URL.
+RETRIES_PER_URL_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY attempt, fetched_at, fetch_id) AS rn
+  FROM fetch_log
+  WHERE attempt BETWEEN 1 AND 3 AND status <> 429
+),
+kept AS (
+  SELECT url FROM ranked WHERE rn = 1 AND status = 200 AND body IS NOT NULL AND body <> ''
+)
+SELECT f.url, COUNT(*) AS answers, COUNT(*) FILTER (WHERE f.status = 429) AS throttled,
+       MAX(f.attempt) AS max_attempt, bool_or(k.url IS NOT NULL) AS kept
+FROM fetch_log f LEFT JOIN kept k ON f.url = k.url
+GROUP BY f.url
+"""
+
+# Every archive line: url and html of a JSON object, else error 'malformed'.
+ARCHIVE_LINES_SQL = """
+SELECT line_no,
+       CASE WHEN ok THEN json_extract_string(line, '$.url') END AS url,
+       CASE WHEN ok THEN json_extract_string(line, '$.html') END AS html,
+       CASE WHEN ok THEN NULL ELSE 'malformed' END AS error
+FROM (SELECT *, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS ok FROM page_archive)
+"""
+
+_ARCHIVE_PAGES = """
+  SELECT line_no, fetched_at, url, html FROM (""" + ARCHIVE_LINES_SQL + """) JOIN page_archive USING (line_no)
+  WHERE error IS NULL
+"""
+
+# Downloads and first-seen URLs per week (Monday, UTC).
+PAGES_PER_WEEK_SQL = f"""
+WITH pages AS ({_ARCHIVE_PAGES}),
+dated AS (SELECT url, CAST(date_trunc('week', timezone('UTC', fetched_at)) AS DATE) AS week FROM pages WHERE url IS NOT NULL),
+firsts AS (SELECT url, MIN(week) AS week FROM dated GROUP BY url)
+SELECT d.week, d.downloads, coalesce(f.new_urls, 0) AS new_urls
+FROM (SELECT week, COUNT(*) AS downloads FROM dated GROUP BY week) d
+LEFT JOIN (SELECT week, COUNT(*) AS new_urls FROM firsts GROUP BY week) f ON d.week = f.week
+"""
+
+# URLs with two or more pages: downloads, distinct versions, first and last fetch.
+REPEATED_PAGES_SQL = f"""
+WITH pages AS ({_ARCHIVE_PAGES})
+SELECT url, COUNT(*) AS downloads, COUNT(DISTINCT html) AS versions,
+       MIN(fetched_at) AS first_fetched, MAX(fetched_at) AS last_fetched
+FROM pages
+WHERE url IS NOT NULL
+GROUP BY url
+HAVING COUNT(*) >= 2
+"""
+
+# Link texts with no non-empty archived page, compared without query and fragment.
+PENDING_LINKS_SQL = f"""
+WITH links AS ({LINK_FILE_LINES_SQL}),
+pages AS ({_ARCHIVE_PAGES}),
+done AS (
+  SELECT DISTINCT split_part(split_part(url, '?', 1), '#', 1) AS k
+  FROM pages WHERE url IS NOT NULL AND html IS NOT NULL AND html <> ''
+)
+SELECT url, MIN(line_no) AS first_line_no, COUNT(*) AS copies
+FROM links
+WHERE split_part(split_part(url, '?', 1), '#', 1) NOT IN (SELECT k FROM done)
+GROUP BY url
+"""
