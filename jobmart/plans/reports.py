@@ -216,3 +216,132 @@ def deadline_quality(spark: SparkSession, base: str) -> DataFrame:
     feed = feed_foundation(spark, base, with_ids=False).select("due_date")
     web = table(spark, base, "web_postings").filter(F.col("job_title").isNotNull()).select("due_date")
     return deadline_outcomes(feed, "feed").unionByName(deadline_outcomes(web, "web"))
+
+
+# Reference SQL (DuckDB dialect, input tables as views under their names) for the
+# reports above whose result plain SQL can state.
+
+# ASCII white-space runs to one space, trimmed: the web cleanup step.
+_WS = r"trim(regexp_replace({x}, '[ \t\n\v\f\r]+', ' ', 'g'))"
+# The comparison key: NFC, any white-space run to one space, trimmed, lower case.
+_KEY = r"lower(trim(regexp_replace(nfc_normalize({x}), '[\pZ\t\n\v\f\r\x{{85}}]+', ' ', 'g')))"
+# Title words: NFC, lower case, split at every character that is not a letter, mark or digit.
+_WORDS = r"regexp_split_to_array(lower(nfc_normalize({x})), '[^\pL\pM\pN]+')"
+
+
+def _ws(x: str) -> str:
+    return _WS.format(x=x)
+
+
+def _key(x: str) -> str:
+    return _KEY.format(x=x)
+
+
+# Titled rows of both sources with the columns the reports read.
+_TRUSTED_ROWS = f"""
+  SELECT url_job, job_title, name_company AS company_name, company_size AS company_scale,
+         job_address AS job_city, years_of_experience AS year_of_experience, source_batch
+  FROM feed_postings WHERE job_title IS NOT NULL
+  UNION ALL
+  SELECT {_ws('url')}, {_ws('job_title')}, {_ws('company_name')}, {_ws('company_scale')},
+         {_ws('job_city')}, {_ws('year_of_experience')}, NULL
+  FROM web_postings WHERE job_title IS NOT NULL
+"""
+
+# Postings and distinct company keys per city key, split by source.
+POSTINGS_PER_CITY_SQL = f"""
+WITH t AS ({_TRUSTED_ROWS})
+SELECT {_key('job_city')} AS city, COUNT(*) AS postings, COUNT(DISTINCT {_key('company_name')}) AS companies,
+       COUNT(*) FILTER (WHERE source_batch IS NOT NULL) AS feed_postings,
+       COUNT(*) FILTER (WHERE source_batch IS NULL) AS web_postings
+FROM t
+GROUP BY 1
+"""
+
+# Raw city values with their rows and key.
+CITY_SPELLINGS_SQL = f"""
+WITH t AS ({_TRUSTED_ROWS})
+SELECT {_key('job_city')} AS city, job_city AS raw_value, COUNT(*) AS "rows"
+FROM t
+WHERE job_city IS NOT NULL
+GROUP BY job_city
+"""
+
+# The five companies with the most postings per city key; ties by name.
+TOP_COMPANIES_PER_CITY_SQL = f"""
+WITH t AS ({_TRUSTED_ROWS}),
+counts AS (
+  SELECT {_key('job_city')} AS city, company_name, COUNT(*) AS postings
+  FROM t WHERE job_city IS NOT NULL AND company_name IS NOT NULL
+  GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY city ORDER BY postings DESC, company_name) AS INTEGER) AS rank
+  FROM counts
+)
+SELECT city, rank, company_name, postings FROM ranked WHERE rank <= 5
+"""
+
+# Postings per first digit run of the experience text, with their share.
+EXPERIENCE_SHARES_SQL = f"""
+WITH t AS ({_TRUSTED_ROWS}),
+counts AS (
+  SELECT TRY_CAST(NULLIF(regexp_extract(year_of_experience, '([0-9]+)', 1), '') AS INTEGER) AS years,
+         COUNT(*) AS postings
+  FROM t GROUP BY 1
+)
+SELECT years, postings, postings / SUM(postings) OVER () AS share FROM counts
+"""
+
+# Company names carrying two or more distinct company sizes.
+SIZE_CONFLICTS_SQL = f"""
+WITH t AS ({_TRUSTED_ROWS})
+SELECT company_name, list_sort(list_distinct(list(company_scale))) AS scales, COUNT(*) AS postings
+FROM t
+WHERE company_name IS NOT NULL
+GROUP BY company_name
+HAVING len(list_distinct(list(company_scale))) >= 2
+"""
+
+# URLs both sources carry, rows per source, and whether a title key agrees.
+URLS_IN_BOTH_SOURCES_SQL = f"""
+WITH feed AS (SELECT url_job, job_title FROM feed_postings WHERE job_title IS NOT NULL AND url_job IS NOT NULL),
+web AS (
+  SELECT {_ws('url')} AS url_job, {_ws('job_title')} AS job_title
+  FROM web_postings WHERE job_title IS NOT NULL AND url IS NOT NULL
+),
+feed_n AS (SELECT url_job, COUNT(*) AS feed_rows FROM feed GROUP BY 1),
+web_n AS (SELECT url_job, COUNT(*) AS web_rows FROM web GROUP BY 1),
+agree AS (
+  SELECT DISTINCT f.url_job FROM feed f JOIN web w
+  ON f.url_job = w.url_job AND {_key('f.job_title')} = {_key('w.job_title')}
+)
+SELECT feed_n.url_job, feed_rows, web_rows, agree.url_job IS NOT NULL AS same_title
+FROM feed_n JOIN web_n ON feed_n.url_job = web_n.url_job
+LEFT JOIN agree ON feed_n.url_job = agree.url_job
+"""
+
+# The fifty most frequent title words over all titled rows; ties by word.
+TOP_TITLE_WORDS_SQL = f"""
+WITH t AS ({_TRUSTED_ROWS}),
+words AS (SELECT unnest({_WORDS.format(x='job_title')}) AS word FROM t)
+SELECT word, COUNT(*) AS occurrences
+FROM words WHERE word <> ''
+GROUP BY word
+ORDER BY occurrences DESC, word
+LIMIT 50
+"""
+
+# The ten most frequent title words per feed industry, a word counted once per posting.
+TITLE_WORDS_PER_INDUSTRY_SQL = f"""
+WITH words AS (
+  SELECT industry, unnest(list_distinct({_WORDS.format(x='job_title')})) AS word
+  FROM feed_postings WHERE industry IS NOT NULL AND job_title IS NOT NULL
+),
+counts AS (SELECT industry, word, COUNT(*) AS postings FROM words WHERE word <> '' GROUP BY 1, 2),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY industry ORDER BY postings DESC, word) AS INTEGER) AS rank
+  FROM counts
+)
+SELECT industry, rank, word, postings FROM ranked WHERE rank <= 10
+"""
