@@ -18,6 +18,9 @@ def build_session(master: str = "local[8]", app: str = "jobmart", **conf: str) -
 
     AQE stays on so shuffle partitions coalesce at small scale and skewed joins
     split at large scale; the UI stays off; timestamps are rendered in UTC.
+    Case mapping (``lower``/``upper``) uses the JVM's Unicode tables rather than
+    ICU's: the results agree for the postings' text, and each executor skips
+    loading ICU's case data (about ten seconds on the first call).
     """
     builder = (
         SparkSession.builder.master(master)
@@ -28,6 +31,7 @@ def build_session(master: str = "local[8]", app: str = "jobmart", **conf: str) -
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.icu.caseMappings.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", conf.pop("driver_memory", "8g"))
