@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.text import nfc, norm_key
 from jobmart.functions.values import first_int, salary_fields
 from jobmart.plans.inputs import trusted
-from jobmart.session import fresh_dir
+from jobmart.session import checkpoint_root, fresh_dir
 from jobmart.sources.layers import write_layer
 
 LOG = logging.getLogger(__name__)
@@ -63,9 +63,12 @@ def posting_text(df: DataFrame) -> DataFrame:
 
 
 def train_industry(rows: DataFrame) -> tuple[PipelineModel, dict]:
-    """Fit on feed rows with a single industry outside the hold-out; return the model and its accuracy."""
-    labelled = posting_text(rows.filter(
-        F.col("source_batch").isNotNull() & F.col("industry").isNotNull() & ~F.col("industry").contains(",")))
+    """Fit on feed rows with a single industry outside the hold-out; return the model and its accuracy.
+
+    ``rows`` carries the ``text`` column of ``posting_text``.
+    """
+    labelled = rows.filter(
+        F.col("source_batch").isNotNull() & F.col("industry").isNotNull() & ~F.col("industry").contains(","))
     train = labelled.filter(~in_holdout(F.col("url_job")))
     test = labelled.filter(in_holdout(F.col("url_job")))
     model = industry_pipeline().fit(train)
@@ -77,11 +80,16 @@ def train_industry(rows: DataFrame) -> tuple[PipelineModel, dict]:
 
 def industry_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Predicted industry of every crawled posting, from a model trained on the feed."""
-    rows = trusted(spark, base)
+    # Each fitting stage passes over its input; the narrow text table is
+    # checkpointed once so no pass re-runs the cleaning of both sources.
+    checkpoint_root(spark)
+    rows = posting_text(trusted(spark, base).select(
+        "job_id", "url_job", "source_batch", "industry", "job_title", "job_responsibilities")).select(
+        "job_id", "url_job", "source_batch", "industry", "text").checkpoint()
     model, metrics = train_industry(rows)
     _store(spark, "industry_classifier", model, metrics)
     labels = model.stages[0].labels
-    web = posting_text(rows.filter(F.col("source_batch").isNull()))
+    web = rows.filter(F.col("source_batch").isNull())
     scored = model.transform(web)
     named = IndexToString(inputCol="prediction", outputCol="predicted_industry", labels=labels).transform(scored)
     return named.select("job_id", "url_job", "predicted_industry")
@@ -131,7 +139,10 @@ def train_salary(features: DataFrame) -> tuple[PipelineModel, dict]:
 
 def salary_regressor(spark: SparkSession, base: str) -> DataFrame:
     """Predicted monthly salary midpoint (million VND) of postings without a usable salary range."""
-    features = with_midpoint(salary_features(trusted(spark, base)))
+    # Boosting makes a pass per tree; the feature table is checkpointed once
+    # so no pass re-runs the cleaning of both sources.
+    checkpoint_root(spark)
+    features = with_midpoint(salary_features(trusted(spark, base))).checkpoint()
     model, metrics = train_salary(features)
     _store(spark, "salary_regressor", model, metrics)
     unlabelled = features.filter(F.col("midpoint").isNull() | (F.col("midpoint") <= 0))
