@@ -3,8 +3,8 @@
 Both are Spark ML pipelines, so training is a series of distributed passes
 (term hashing needs no vocabulary pass) and scoring is a narrow map.  A fixed
 20% of the labelled rows, chosen by a hash of a row's key before training,
-is held out; the hold-out score is logged, stored beside the model and
-attached to the returned DataFrame as ``metrics``.
+is held out; the hold-out score is logged and stored as a one-row
+``metrics`` table beside the saved model.
 """
 
 from __future__ import annotations
