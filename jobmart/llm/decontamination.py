@@ -48,7 +48,7 @@ def _index_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Write the positional index of all documents, one row per shard of about 4 MB of text, and return it.
+    """Write the positional index of all documents, one row per shard of about 1 MB of text, and return it.
 
     Documents come in as they are, in any order; a null text has no words.
     """

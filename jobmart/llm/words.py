@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed at a time; one longer text is a block of its own.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 
 _BYTES = np.arange(256)
 #: Words between white space: ``[^\x20\x09-\x0D]+``.
