@@ -10,12 +10,14 @@ packed again, until one partition holds the rest or merging saves nothing more.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +36,34 @@ NEARLY_FULL = 0.995
 #: Tokenised words that a Python worker keeps; it starts anew beyond, which changes no result.
 KEPT_WORDS = 600_000
 
+#: How the word tokenizer cuts lower-case ASCII text.
+PRE_TOKEN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+
+#: Letters below need no Unicode normalisation and have a lower case of their own.
+PLAIN_BELOW = "\u0130"
+
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def merger_of(tokenizer) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The same merges over pre-tokens that a space closes, and which ids close one.
+
+    The vocabulary marks the end of a pre-token; a space can stand for that mark
+    since pre-tokens hold none.  Merging a long list this way takes a fraction of
+    the tokenizer's time.
+    """
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
+    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    ranks = {}
+    for piece, number in tokenizer.get_vocab(with_added_tokens=True).items():
+        if piece not in special:
+            ranks[bytes(byte_of[c] for c in piece.removesuffix("</w>")) + b" " * piece.endswith("</w>")] = number
+    closes = np.zeros(max(ranks.values()) + 1, bool)
+    closes[[number for piece, number in ranks.items() if len(piece) > 1 and piece.endswith(b" ")]] = True
+    return tiktoken.Encoding("pre-tokens", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={}), closes
+
+
 class WordTokenizer:
     """Ids of texts under a tokenizer that drops white space, so that words between it can be encoded one by one."""
 
@@ -47,21 +74,37 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.merger, self.closes = merger_of(self.tokenizer)
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[int, int] = {}
+        self.words = 0
         self.ids = np.zeros(1 << 20, np.int32)
-        self.ends = [0]
+        self.ends = np.zeros(1 << 18, np.int64)
 
     def _learn(self, hashes: list[int], words: list[str]) -> None:
-        for key, encoded in zip(hashes, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            start, end = self.ends[-1], self.ends[-1] + len(encoded.ids)
-            while end > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.ids[start:end] = encoded.ids
-            self.known[key] = len(self.ends) - 1
-            self.ends.append(end)
+        """Keep the ids of new words: common ones through ``merger`` in one call, others through the tokenizer."""
+        cuts = [[w.lower()] if w.isalpha() and max(w) < PLAIN_BELOW else PRE_TOKEN.findall(w.lower()) if w.isascii() and "<|" not in w else []
+                for w in words]
+        plain = [i for i, cut in enumerate(cuts) if cut]
+        ids = np.array(self.merger.encode_ordinary("".join(part + " " for i in plain for part in cuts[i])), np.int32)
+        last = np.flatnonzero(self.closes[ids]) + 1
+        self._keep([hashes[i] for i in plain], ids, last[np.cumsum([len(cuts[i]) for i in plain], dtype=np.int64) - 1])
+        rest = [i for i, cut in enumerate(cuts) if not cut]
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)]
+        self._keep([hashes[i] for i in rest], np.array([x for e in encoded for x in e], np.int32), np.cumsum([len(e) for e in encoded]))
+
+    def _keep(self, hashes: list[int], ids: np.ndarray, ends: np.ndarray) -> None:
+        used, words = int(self.ends[self.words]), len(hashes)
+        while used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        while self.words + words >= len(self.ends):
+            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+        self.ids[used : used + len(ids)] = ids
+        self.ends[self.words + 1 : self.words + 1 + words] = used + ends
+        self.known.update(zip(hashes, range(self.words, self.words + words)))
+        self.words += words
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, each text closed by ``END_ID``, and the ``n + 1`` bounds."""
@@ -74,7 +117,7 @@ class WordTokenizer:
         spans = zip(words.start[first[new]].tolist(), words.end[first[new]].tolist())
         self._learn([keys[i] for i in new], [words.data[a:b].tobytes().decode() for a, b in spans])
         entry = np.array([self.known[key] for key in keys], np.int64)[number] if keys else np.zeros(0, np.int64)
-        ends = np.array(self.ends, np.int64)
+        ends = self.ends
         counts = ends[entry + 1] - ends[entry]
         places = np.concatenate([[0], np.cumsum(counts)])
         closing = np.arange(len(words.bounds) - 1)
