@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.llm.tables import read_table
+from jobmart.llm.tables import read_table, stored
 from jobmart.llm.words import ALPHANUMERIC, blocks, mix, segment_hashes, split_words
 from jobmart.session import ship_package
 
@@ -46,6 +46,14 @@ def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(found).view(np.int64)
 
 
+def known_terms(chosen: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (text, place in ``chosen``) of the terms that are among the sorted ``chosen``."""
+    owner, found = terms(texts)
+    at = np.searchsorted(chosen, found)
+    known = chosen[np.minimum(at, len(chosen) - 1)] == found if len(chosen) else np.zeros(len(found), bool)
+    return np.divmod(np.unique(owner[known] * len(chosen) + at[known]), max(len(chosen), 1))
+
+
 @dataclass
 class FactorizationMachine:
     """Logistic model with pairwise interactions over the presence of ``terms`` (sorted)."""
@@ -57,11 +65,7 @@ class FactorizationMachine:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Chance of each text to be toxic; a text without known terms gets that of the bias."""
-        owner, found = terms(texts)
-        at = np.searchsorted(self.terms, found)
-        known = self.terms[np.minimum(at, len(self.terms) - 1)] == found if len(self.terms) else np.zeros(len(found), bool)
-        pairs = np.unique(owner[known] * len(self.terms) + at[known])
-        text, term = np.divmod(pairs, max(len(self.terms), 1))
+        text, term = known_terms(self.terms, texts)
         n = len(texts)
         total = self.bias + np.bincount(text, self.weights[term], n)
         for vector in self.vectors.T:
@@ -69,32 +73,15 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def fit(documents: list[np.ndarray], toxic: np.ndarray, seed: int = 3) -> FactorizationMachine:
-    """Fit the machine to documents given by their distinct terms.
-
-    The ``MODEL_TERMS`` terms that differ most between the classes take part.
-    """
-    rows = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-    vocabulary, number = np.unique(np.concatenate([*documents, np.zeros(0, np.int64)]), return_inverse=True)
-    counts = np.bincount(number, minlength=len(vocabulary))
-    hits = np.bincount(number, toxic[rows].astype(float), len(vocabulary))
-    share = toxic.mean() if len(toxic) else 0.0
-    strength = np.where(counts >= LEAST_DOCS, (hits - counts * share) ** 2 / np.maximum(counts * share * (1 - share), 1e-9), -1)
-    chosen = np.sort(np.argsort(-strength, kind="stable")[:MODEL_TERMS])
-    chosen = chosen[strength[chosen] >= LEAST_STRENGTH]
-    place = np.full(len(vocabulary), -1)
-    place[chosen] = np.arange(len(chosen))
-    known = place[number] >= 0
-    x = np.zeros((len(documents), len(chosen)), np.float32)
-    x[rows[known], place[number[known]]] = 1
-
+def fit(terms: np.ndarray, x: np.ndarray, toxic: np.ndarray, seed: int = 3) -> FactorizationMachine:
+    """Fit the machine to documents, whose rows of ``x`` mark with 1 which of the sorted ``terms`` they hold."""
     random = np.random.default_rng(seed)
-    odds = np.clip(share, 1e-3, 1 - 1e-3)
-    parameters = [np.array([np.log(odds / (1 - odds))], np.float32), np.zeros(len(chosen), np.float32),
-                  random.normal(0, 0.05, (len(chosen), FACTORS)).astype(np.float32)]
+    share = np.clip(toxic.mean() if len(toxic) else 0.0, 1e-3, 1 - 1e-3)
+    parameters = [np.array([np.log(share / (1 - share))], np.float32), np.zeros(len(terms), np.float32),
+                  random.normal(0, 0.05, (len(terms), FACTORS)).astype(np.float32)]
     slope, square, step = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters], 0
-    for _ in range(EPOCHS if 0 < share < 1 else 0):
-        order = random.permutation(len(documents))
+    for _ in range(EPOCHS if len(toxic) else 0):
+        order = random.permutation(len(toxic))
         for part in np.array_split(order, max(1, len(order) // BATCH)):
             bias, weights, vectors = parameters
             sample = x[part]
@@ -109,30 +96,51 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray, seed: int = 3) -> Factor
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
                 p -= RATE * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-    return FactorizationMachine(vocabulary[chosen], float(parameters[0][0]), parameters[1], parameters[2])
+    return FactorizationMachine(terms, float(parameters[0][0]), parameters[1], parameters[2])
 
 
-def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents and toxic documents of each term, by block."""
     for block in blocks(batches):
         owner, found = terms(block.column("text"))
-        order = np.lexsort((found, owner))
+        order = np.lexsort((owner, found))
         owner, found = owner[order], found[order]
         first = np.ones(len(found), bool)
         first[1:] = (owner[1:] != owner[:-1]) | (found[1:] != found[:-1])
-        ends = np.searchsorted(owner[first], np.arange(block.num_rows + 1)).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([block.column("toxic"), pa.ListArray.from_arrays(pa.array(ends), pa.array(found[first]))], ["toxic", "terms"])
+        distinct, number = np.unique(found[first], return_inverse=True)
+        hits = np.bincount(number, block.column("toxic").to_numpy()[owner[first]], len(distinct)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(np.bincount(number, minlength=len(distinct))), pa.array(hits)], ["term", "docs", "hits"])
 
 
 def train(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
-    """Fit on at most ``SAMPLE_DOCS`` labelled documents, a random sample that a hash of the id picks."""
+    """Fit on at most ``SAMPLE_DOCS`` labelled documents, a random sample that a hash of the id picks.
+
+    The ``MODEL_TERMS`` terms whose presence differs most between the classes take part.
+    """
     ship_package(docs.sparkSession)
     sample = (labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1) and doc_id is not null").distinct()
               .orderBy(F.xxhash64("doc_id"), "toxic").limit(SAMPLE_DOCS))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text")
-            .mapInArrow(_distinct_terms, "toxic int, terms array<long>").toArrow())
-    lists = rows.column("terms").combine_chunks()
-    values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-    return fit([values[a:b] for a, b in zip(ends, ends[1:])], rows.column("toxic").to_numpy().astype(np.float32))
+    rows = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text"), "toxicity-sample")
+    size, toxic = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    share = toxic / max(size, 1)
+    excess = F.col("hits") - F.col("docs") * share
+    strength = excess * excess / (F.col("docs") * max(share * (1 - share), 1e-9))
+    strong = (rows.mapInArrow(_term_counts, "term long, docs long, hits long").groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("hits").alias("hits"))
+              .filter(F.col("docs") >= LEAST_DOCS).select("term", strength.alias("strength")).filter(F.col("strength") >= LEAST_STRENGTH)
+              .orderBy(F.desc("strength"), "term").limit(MODEL_TERMS).collect())
+    chosen = np.sort(np.array([row["term"] for row in strong], np.int64))
+
+    def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            text, term = known_terms(chosen, block.column("text"))
+            ends = np.searchsorted(text, np.arange(block.num_rows + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([block.column("toxic"), pa.ListArray.from_arrays(pa.array(ends), pa.array(term))], ["toxic", "terms"])
+
+    found = rows.mapInArrow(present, "toxic int, terms array<long>").toArrow()
+    lists = found.column("terms").combine_chunks()
+    x = np.zeros((len(lists), len(chosen)), np.float32)
+    x[np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()] = 1
+    return fit(chosen, x, found.column("toxic").to_numpy().astype(np.float32))
 
 
 def score(docs: DataFrame, model: FactorizationMachine, keep: list[str]) -> DataFrame:
