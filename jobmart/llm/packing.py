@@ -85,13 +85,23 @@ class WordTokenizer:
 
     def _learn(self, hashes: list[int], words: list[str]) -> None:
         """Keep the ids of new words: common ones through ``merger`` in one call, others through the tokenizer."""
-        cuts = [[w.lower()] if w.isalpha() and max(w) < PLAIN_BELOW else PRE_TOKEN.findall(w.lower()) if w.isascii() and "<|" not in w else []
-                for w in words]
-        plain = [i for i, cut in enumerate(cuts) if cut]
-        ids = np.array(self.merger.encode_ordinary("".join(part + " " for i in plain for part in cuts[i])), np.int32)
+        plain, parts, counts, rest = [], [], [], []
+        for i, word in enumerate(words):
+            if word.isalpha() and max(word) < PLAIN_BELOW:
+                parts.append(word)
+                counts.append(1)
+            elif word.isascii() and "<|" not in word:
+                cut = PRE_TOKEN.findall(word.lower())
+                parts += cut
+                counts.append(len(cut))
+            else:
+                rest.append(i)
+                continue
+            plain.append(i)
+        parts.append("")
+        ids = np.array(self.merger.encode_ordinary(" ".join(parts).lower()), np.int32)
         last = np.flatnonzero(self.closes[ids]) + 1
-        self._keep([hashes[i] for i in plain], ids, last[np.cumsum([len(cuts[i]) for i in plain], dtype=np.int64) - 1])
-        rest = [i for i, cut in enumerate(cuts) if not cut]
+        self._keep([hashes[i] for i in plain], ids, last[np.cumsum(counts, dtype=np.int64) - 1])
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)]
         self._keep([hashes[i] for i in rest], np.array([x for e in encoded for x in e], np.int32), np.cumsum([len(e) for e in encoded]))
 
@@ -114,9 +124,9 @@ class WordTokenizer:
         if len(self.known) > KEPT_WORDS:
             self._forget()
         new = [i for i, key in enumerate(keys) if key not in self.known]
-        spans = zip(words.start[first[new]].tolist(), words.end[first[new]].tolist())
-        self._learn([keys[i] for i in new], [words.data[a:b].tobytes().decode() for a, b in spans])
-        entry = np.array([self.known[key] for key in keys], np.int64)[number] if keys else np.zeros(0, np.int64)
+        spans, data = zip(words.start[first[new]].tolist(), words.end[first[new]].tolist()), words.data.tobytes()
+        self._learn([keys[i] for i in new], [data[a:b].decode() for a, b in spans])
+        entry = np.array(list(map(self.known.__getitem__, keys)), np.int64)[number]
         ends = self.ends
         counts = ends[entry + 1] - ends[entry]
         places = np.concatenate([[0], np.cumsum(counts)])
