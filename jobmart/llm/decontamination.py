@@ -29,6 +29,8 @@ from jobmart.session import ship_package
 WINDOW_WORDS = 10
 #: Text of test items looked up in one pass over the index; more items take more passes.
 BYTES_PER_PASS = 2 << 20
+#: Index rows of some 5 MB that go to a Python worker at a time.
+SHARDS_AT_ONCE = 4
 #: A proximity match has this many of a window's words within ``WINDOW_WORDS + SLACK_WORDS`` words.
 NEAR_WORDS, SLACK_WORDS = 8, 3
 
@@ -218,7 +220,7 @@ def contamination(docs: DataFrame, tests: DataFrame) -> DataFrame:
     index = build_index(docs)
     documents = index.selectExpr("inline(transform(doc_ids, (d, i) -> named_struct('doc_id', d, "
                                  "'n_words', cast(bounds[i + 1] - bounds[i] as long))))")
-    passages = stored(find_passages(index, tests, proximity=False), "passages")
+    passages = stored(find_passages(index, tests, proximity=False), "passages", batch_rows=SHARDS_AT_ONCE)
     items = passages.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
     words = (passages.select("doc_id", F.explode(F.expr("sequence(first_word, end_word - 1)")).alias("word")).distinct()
              .groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_hit")))

@@ -16,16 +16,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+#: Texts that go to a Python worker at a time; a few thousand long ones would fill its memory.
+BATCH_ROWS = 1000
+
+
+def stored(df: DataFrame, name: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Write a step's result to the shared work folder and read it back.
 
     Later steps then read files instead of repeating the work, a lost executor
-    costs only its own tasks, and the planner knows the table's size.
+    costs only its own tasks, and the planner knows the table's size.  While it is
+    written, Arrow batches hold at most ``batch_rows`` rows; the session's own
+    setting is put back afterwards.
     """
     spark = df.sparkSession
     ship_package(spark)
     path = fresh_dir(spark, name)
-    df.write.parquet(path)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(batch_rows))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
