@@ -119,26 +119,28 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _star_pairs(members: DataFrame, seed: int) -> DataFrame:
     """Candidates (u, v): each bucket's members with one of them, the centre.
 
-    ``members`` has ``key``, ``doc_id``, ``n`` (the size of the shingle set) and
-    ``component_id``.  The centre is the least document at first and a random one
-    under later seeds; pairs that are connected already need no candidate.
+    ``members`` has ``key`` and ``doc_id``; the centre is the least document.
+    Under a later seed it is a random one, and ``component_id`` tells which
+    members are connected already and need no candidate.
     """
-    order = F.col("doc_id") if seed == 0 else F.xxhash64(F.lit(seed), "key", "doc_id")
-    best = lambda name: F.min_by(name, order)
-    centres = (members.groupBy("key").agg(best("doc_id").alias("c"), best("n").alias("c_n"), best("component_id").alias("c_component"),
-                                          F.count(F.lit(1)).alias("size")).filter("size > 1").drop("size"))
-    return (members.join(centres, "key").filter("doc_id != c and component_id != c_component")
-            .select(F.least("doc_id", "c").alias("u"), F.greatest("doc_id", "c").alias("v"),
-                    (F.least("n", "c_n") * 100 >= F.greatest("n", "c_n") * SIMILAR_PERCENT).alias("sizes_fit")).distinct())
+    order = F.xxhash64(F.lit(seed), "key", "doc_id")
+    centre = [F.min("doc_id").alias("c")] if seed == 0 else [
+        F.min_by("doc_id", order).alias("c"), F.min_by("component_id", order).alias("c_component")]
+    centres = members.groupBy("key").agg(*centre, F.count(F.lit(1)).alias("size")).filter("size > 1").drop("size")
+    apart = F.expr("doc_id != c" if seed == 0 else "component_id != c_component")
+    return (members.join(centres, "key").filter(apart)
+            .select(F.least("doc_id", "c").alias("u"), F.greatest("doc_id", "c").alias("v")).distinct())
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the ``pairs`` whose full shingle sets are similar enough."""
+    """Those of the ``pairs`` whose full shingle sets are similar enough; sizes that rule it out save the comparison."""
+    for side in ("u", "v"):
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}")), side)
     left = sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a"))
     right = sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b"))
     common = F.size(F.array_intersect("a", "b"))
-    return (pairs.filter("sizes_fit").join(left, "u").join(right, "v")
-            .select("u", "v", common.alias("common"), (F.size("a") + F.size("b")).alias("sizes"))
+    return (pairs.filter(F.least("n_u", "n_v") * 100 >= F.greatest("n_u", "n_v") * SIMILAR_PERCENT).join(left, "u").join(right, "v")
+            .select("u", "v", common.alias("common"), (F.col("n_u") + F.col("n_v")).alias("sizes"))
             .filter(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * SIMILAR_PERCENT).select("u", "v"))
 
 
@@ -164,11 +166,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     repeated = first.filter("texts > 1").join(same, "doc_id").filter("u != head").select("u", F.col("head").alias("v"))
     heads = known.join(same.filter("doc_id = head").select("doc_id").distinct(), "doc_id", "left_semi")
 
-    members = heads.select("doc_id", F.col("n_shingles").alias("n"), F.col("doc_id").alias("component_id"), F.explode("keys").alias("key"))
+    members = heads.select("doc_id", F.explode("keys").alias("key"))
     pairs = stored(_star_pairs(members, 0), "pairs")
     near = small_side(stored(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "candidates"))
     sets = stored(docs.join(near, "doc_id", "left_semi").select("doc_id", "text")
-                  .mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "shingle-sets")
+                  .mapInArrow(_full_sets, "doc_id long, shingles array<long>").withColumn("n", F.size("shingles")), "shingle-sets")
     links = stored(_confirmed(pairs, sets).unionByName(repeated), "links")
     groups = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
     seed = 0
@@ -177,8 +179,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         groups = stored(connected_components(edges), "groups")
         seed += 1
         members = (heads.join(near, "doc_id", "left_semi").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                   .select("doc_id", F.col("n_shingles").alias("n"), F.coalesce("component", "doc_id").alias("component_id"),
-                           F.explode("keys").alias("key")))
+                   .select("doc_id", F.coalesce("component", "doc_id").alias("component_id"), F.explode("keys").alias("key")))
         links = stored(_confirmed(_star_pairs(members, seed), sets), "links")
 
     joined = first.join(groups.withColumnRenamed("node", "u"), "u", "left").select("doc_id", F.coalesce("component", "u").alias("component_id"))
