@@ -58,6 +58,11 @@ def usable_pages(responses: DataFrame, attempts: int = MAX_ATTEMPTS) -> DataFram
         F.col("d.body").alias("body"))
 
 
+def utc_day(ts: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def retry_outcomes(responses: DataFrame, attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Per URL: answers, throttled answers, the largest attempt and whether a page was kept, in one pass."""
     per_url = responses.groupBy("url").agg(
@@ -72,7 +77,7 @@ def retry_outcomes(responses: DataFrame, attempts: int = MAX_ATTEMPTS) -> DataFr
 
 def status_daily(responses: DataFrame) -> DataFrame:
     """Answers and distinct URLs per UTC day and status."""
-    return responses.groupBy(F.to_date("fetched_at").alias("day"), "status").agg(
+    return responses.groupBy(utc_day("fetched_at").alias("day"), "status").agg(
         F.count(F.lit(1)).alias("responses"), F.countDistinct("url").alias("urls"))
 
 
@@ -121,8 +126,7 @@ def repost_changes(pages: DataFrame) -> DataFrame:
 
 def week_of(ts: Column | str) -> Column:
     """The Monday (UTC) of the week holding a timestamp."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(F.date_trunc("week", c))
+    return F.trunc(utc_day(ts), "week")
 
 
 def volume_by_week(pages: DataFrame) -> DataFrame:
@@ -154,7 +158,7 @@ def listing_positions(links: DataFrame, root: str = SITE_ROOT) -> DataFrame:
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
         F.min("page_no").alias("best_page"))
-    days = keyed.select("posting", F.to_date("fetched_at").alias("day")).distinct()
+    days = keyed.select("posting", utc_day("fetched_at").alias("day")).distinct()
     gaps = (days.withColumn("_prev", F.lag("day").over(Window.partitionBy("posting").orderBy("day")))
             .groupBy("posting").agg(F.max(F.datediff("day", "_prev")).alias("max_gap_days")))
     return stats.join(gaps, "posting").select(

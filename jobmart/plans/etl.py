@@ -20,6 +20,7 @@ are rewritten from scratch, and the result equals an uninterrupted run.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,19 +35,25 @@ from jobmart.plans.crawl import export_web_csv_to
 from jobmart.schemas import DIMENSIONS, FACT_TABLE, FEED_HEADERS, FEED_RAW_COLUMNS, STAR_TABLES, WEB_RAW_COLUMNS
 from jobmart.sources import archive as A
 from jobmart.sources.csvfiles import read_csv
-from jobmart.sources.layers import is_complete, path_exists, read_layer, write_layer
+from jobmart.sources.layers import is_complete, list_files, path_exists, read_layer, write_layer
 
 
-def land_csv(spark: SparkSession, csv_path: str, columns: list[str], headers: dict[str, str] | None = None) -> DataFrame:
+def land_csv(spark: SparkSession, csv_path: str, columns: list[str], headers: dict[str, str] | None = None,
+             required: bool = True) -> DataFrame:
     """A header CSV (quoted multi-line fields, doubled quotes) as ``columns`` of strings.
 
-    A missing column is NULL; a missing file gives no rows.
+    A missing file or column raises, so that a failed delivery never replaces a
+    good layer.  Only a file that isn't ``required`` may be missing and gives no rows.
     """
     if not path_exists(spark, csv_path):
+        if required:
+            raise FileNotFoundError(f"no CSV at {csv_path}")
         return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in columns]))
     raw = read_csv(spark, csv_path, multiline=True, headers=headers)
-    return raw.select(*[F.col(c).cast("string") if c in raw.columns else F.lit(None).cast("string").alias(c)
-                        for c in columns])
+    missing = [c for c in columns if c not in raw.columns]
+    if missing:
+        raise ValueError(f"{csv_path} lacks the columns {', '.join(missing)}")
+    return raw.select(*[F.col(c).cast("string") for c in columns])
 
 
 def ingest_feed_raw(spark: SparkSession, csv_path: str, out: str) -> DataFrame:
@@ -60,7 +67,10 @@ def ingest_web_raw(spark: SparkSession, csv_path: str, out: str) -> DataFrame:
 
 
 class DailyLoad:
-    """One restartable run of the daily reload below ``root``.
+    """The daily reload below ``root``, which replaces the layers of the day before.
+
+    A run is known by its inputs.  Started again with the same inputs, it goes on
+    from the layers it has finished; with other inputs it builds every layer anew.
 
     ``on_step`` is called with each step's name once its layers are complete,
     for progress reporting.  ``publish`` writes the audited star; by default it
@@ -77,15 +87,24 @@ class DailyLoad:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def step(self, name: str, work: Callable[[], object]) -> None:
+        """Do ``work`` unless this run has finished it before."""
+        done = self.path(f"_runs/{self.run_id}/{name}")
+        if not is_complete(self.spark, done):
+            work()
+            write_layer(self.spark.range(1), done, files=1)
+
     def layer(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The finished layer ``name``, built and written only when it is not complete yet."""
+        """The layer ``name`` of this run, built and written only when the run hasn't finished it yet."""
         path = self.path(name)
-        if not is_complete(self.spark, path):
-            write_layer(build(), path)
+        self.step(name, lambda: write_layer(build(), path))
         return read_layer(self.spark, path)
 
     def run(self, feed_csv: str, archive_lines: DataFrame) -> DataFrame:
         spark = self.spark
+        lines_seen = archive_lines.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*archive_lines.columns))).first()
+        inputs = [feed_csv, sorted(list_files(spark, feed_csv).items()), tuple(lines_seen)]
+        self.run_id = hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
         raw_feed = self.layer("raw/feed", lambda: land_csv(spark, feed_csv, FEED_RAW_COLUMNS, FEED_HEADERS))
         self.on_step("raw_feed")
 
@@ -102,13 +121,10 @@ class DailyLoad:
                    .select("line_no", "url", "error"))
         self.on_step("extracted")
 
-        csv_done = self.path("web_csv_done")
-        if not is_complete(spark, csv_done):
-            export_web_csv_to(postings, self.path("web_csv"))
-            write_layer(spark.range(1), csv_done)
+        self.step("web_csv", lambda: export_web_csv_to(postings, self.path("web_csv")))
         self.on_step("web_csv")
 
-        raw_web = self.layer("raw/web", lambda: land_csv(spark, self.path("web_csv"), WEB_RAW_COLUMNS))
+        raw_web = self.layer("raw/web", lambda: land_csv(spark, self.path("web_csv"), WEB_RAW_COLUMNS, required=False))
         self.on_step("raw_web")
 
         feed = self.layer("foundation/feed", lambda: clean_feed(raw_feed))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobmart.operators.crawl import latest_by_url, merge_latest
+from jobmart.operators.crawl import latest_by_url, merge_latest, utc_day
 from jobmart.operators.extract import extract_marked
 from jobmart.sources import archive as A
 from jobmart.sources.streams import table_stream
@@ -91,7 +91,7 @@ def new_postings_daily(spark: SparkSession, source: str, root: str, checkpoint:
         merged = first.read(before=batch_id).unionByName(fresh).groupBy("url").agg(
             F.min("first_fetched").alias("first_fetched"))
         first.write(merged, batch_id)
-        counts = first.read().groupBy(F.to_date("first_fetched").alias("day")).agg(
+        counts = first.read().groupBy(utc_day("first_fetched").alias("day")).agg(
             F.count(F.lit(1)).alias("new_urls"))
         daily.write(counts, batch_id)
 
