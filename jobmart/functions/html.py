@@ -44,25 +44,38 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {})
         self.stack: list[Element] = [self.root]
+        self.in_text = False  # the parser may deliver one text in pieces, as around a stray "<"
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.in_text = False
         element = Element(tag, dict(attrs))
         self.stack[-1].children.append(element)
         if tag not in VOID_TAGS:
             self.stack.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.in_text = False
         self.stack[-1].children.append(Element(tag, dict(attrs)))
 
+    def handle_comment(self, data: str) -> None:
+        self.in_text = False
+
     def handle_endtag(self, tag: str) -> None:
+        self.in_text = False
         for depth in range(len(self.stack) - 1, 0, -1):
             if self.stack[depth].tag == tag:
                 del self.stack[depth:]
                 return
 
     def handle_data(self, data: str) -> None:
-        if self.stack[-1].tag not in SKIPPED_TEXT_TAGS:
-            self.stack[-1].children.append(data)
+        if self.stack[-1].tag in SKIPPED_TEXT_TAGS:
+            return
+        texts = self.stack[-1].children
+        if self.in_text:
+            texts[-1] += data
+        else:
+            texts.append(data)
+        self.in_text = True
 
 
 def parse(html: str) -> Element:

@@ -45,6 +45,18 @@ def is_usable(answer: Column) -> Column:
     return (answer["status"] == OK) & answer["body"].isNotNull() & (answer["body"] != "")
 
 
+def _kept(attempts: int) -> Column:
+    """Whether the deciding answer of a group is usable; page bodies stay out of the shuffle."""
+    eligible, order = _decision(attempts)
+    usable = (F.col("status") == OK) & F.col("body").isNotNull() & (F.col("body") != "")
+    return F.min_by(F.when(eligible, usable), F.when(eligible, order))
+
+
+def usable_urls(responses: DataFrame, attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """URLs whose deciding answer is usable, without the pages."""
+    return responses.groupBy("url").agg(_kept(attempts).alias("kept")).filter("kept").select("url")
+
+
 def usable_pages(responses: DataFrame, attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Per URL, the deciding answer when it is usable: url, attempt, fetched_at, body.
 
@@ -69,10 +81,9 @@ def retry_outcomes(responses: DataFrame, attempts: int = MAX_ATTEMPTS) -> DataFr
         F.count(F.lit(1)).alias("answers"),
         F.count_if(F.col("status") == THROTTLED).alias("throttled"),
         F.max("attempt").alias("max_attempt"),
-        _deciding(attempts).alias("d"),
+        _kept(attempts).alias("kept"),
     )
-    return per_url.select("url", "answers", "throttled", "max_attempt",
-                          F.coalesce(is_usable(F.col("d")), F.lit(False)).alias("kept"))
+    return per_url.select("url", "answers", "throttled", "max_attempt", F.coalesce("kept", F.lit(False)).alias("kept"))
 
 
 def status_daily(responses: DataFrame) -> DataFrame:

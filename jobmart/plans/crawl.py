@@ -143,7 +143,7 @@ def crawl_funnel(spark: SparkSession, base: str) -> DataFrame:
     stages = [
         C.distinct_urls(read_link_file(spark, base), "linked"),
         C.distinct_urls(table(spark, base, "fetch_log"), "fetched"),
-        C.distinct_urls(usable_pages(spark, base), "usable"),
+        C.distinct_urls(C.usable_urls(table(spark, base, "fetch_log")), "usable"),
         C.distinct_urls(pages.filter(F.col("html").isNotNull() & (F.col("html") != "")), "archived"),
         C.distinct_urls(postings.filter(F.col("job_title").isNotNull() & (F.col("job_title") != "")), "extracted"),
     ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from jobmart.functions import html
 from jobmart.operators.extract import extract_links, extract_postings, posting_record
 
 # A made-up posting page with the site's class names.
@@ -68,3 +69,8 @@ def test_listing_links_in_order(spark):
     pages = spark.createDataFrame([(1, html), (2, None)], "page_no int, html string")
     links = [(r.page_no, r.pos, r.href) for r in extract_links(pages).orderBy("pos").collect()]
     assert links == [(1, 0, "/viec-lam/1?x=1"), (1, 1, "https://x/2")]
+
+
+def test_text_around_a_stray_less_than_sign_keeps_its_spaces():
+    page = html.parse("<div class='company-name'>A < B <b> C </b><!-- x --> D</div>")
+    assert html.text_nodes(page) == "A < BCD"
