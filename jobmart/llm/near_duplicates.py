@@ -16,14 +16,14 @@ that are left to a new centre each, until a round finds no link.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.llm.tables import read_table, small_side, stored
+from jobmart.llm.tables import passing_steps, read_table, small_side, stored
 from jobmart.llm.words import NON_SPACE, blocks, mix, split_words, windows
 from jobmart.operators.graph import connected_components
 from jobmart.session import ship_package
@@ -144,43 +144,35 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .filter(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * SIMILAR_PERCENT).select("u", "v"))
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
-
-    Documents are linked when their shingle sets overlap by ``SIMILAR_PERCENT``
-    or more; ``component_id`` is the least id that links reach, and only that
-    document is ``kept``.  A document without words is linked with nothing.
-    Rows that repeat an id count as one document and come back once each.
-    Ids must be integers; rows with a null id stand alone and are kept.
-    """
+def _groups(docs: DataFrame, keep: Callable[..., DataFrame]) -> DataFrame:
+    """Groups of ``docs`` (``doc_id``, ``text``), read from steps that ``keep`` stores."""
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = stored(docs.mapInArrow(_sketches, "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"), "sketches")
+    sketches = keep(docs.mapInArrow(_sketches, "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"), "sketches")
 
     # Equal sets are one class; its least document stands for it.
     known = sketches.filter("doc_id is not null and n_shingles > 0")
     classes = known.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("head"))
-    same = stored(known.select("doc_id", "set_a", "set_b", "n_shingles").distinct()
-                  .join(classes, ["set_a", "set_b", "n_shingles"]).select("doc_id", "head"), "set-classes")
+    same = keep(known.select("doc_id", "set_a", "set_b", "n_shingles").distinct()
+                .join(classes, ["set_a", "set_b", "n_shingles"]).select("doc_id", "head"), "set-classes")
     first = same.groupBy("doc_id").agg(F.min("head").alias("u"), F.count(F.lit(1)).alias("texts"))
     repeated = first.filter("texts > 1").join(same, "doc_id").filter("u != head").select("u", F.col("head").alias("v"))
     heads = known.join(same.filter("doc_id = head").select("doc_id").distinct(), "doc_id", "left_semi")
 
     members = heads.select("doc_id", F.explode("keys").alias("key"))
-    pairs = stored(_star_pairs(members, 0), "pairs")
-    near = small_side(stored(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "candidates"))
-    sets = stored(docs.join(near, "doc_id", "left_semi").select("doc_id", "text")
-                  .mapInArrow(_full_sets, "doc_id long, shingles array<long>").withColumn("n", F.size("shingles")), "shingle-sets")
-    links = stored(_confirmed(pairs, sets).unionByName(repeated), "links")
+    pairs = keep(_star_pairs(members, 0), "pairs")
+    near = small_side(keep(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "candidates"))
+    sets = keep(docs.join(near, "doc_id", "left_semi").select("doc_id", "text")
+                .mapInArrow(_full_sets, "doc_id long, shingles array<long>").withColumn("n", F.size("shingles")), "shingle-sets")
+    links = keep(_confirmed(pairs, sets).unionByName(repeated), "links-0")
     groups = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
     seed = 0
     while not links.isEmpty():
         edges = links.unionByName(groups.select(F.col("component").alias("u"), F.col("node").alias("v")))
-        groups = stored(connected_components(edges), "groups")
+        groups = keep(connected_components(edges), f"groups-{seed}")
         seed += 1
         members = (heads.join(near, "doc_id", "left_semi").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                    .select("doc_id", F.coalesce("component", "doc_id").alias("component_id"), F.explode("keys").alias("key")))
-        links = stored(_confirmed(_star_pairs(members, seed), sets), "links")
+        links = keep(_confirmed(_star_pairs(members, seed), sets), f"links-{seed}")
 
     joined = first.join(groups.withColumnRenamed("node", "u"), "u", "left").select("doc_id", F.coalesce("component", "u").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
@@ -188,6 +180,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")))
 
 
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+
+    Documents are linked when their shingle sets overlap by ``SIMILAR_PERCENT``
+    or more; ``component_id`` is the least id that links reach, and only that
+    document is ``kept``.  A document without words is linked with nothing.
+    Rows that repeat an id count as one document and come back once each.
+    Ids must be integers; rows with a null id stand alone and are kept.
+    """
+    with passing_steps(docs.sparkSession, "near-duplicates") as keep:
+        rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+        return stored(_groups(rows, keep), "document-groups")
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document, and the one document of each group to keep."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
