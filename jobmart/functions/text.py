@@ -38,12 +38,6 @@ def collapse_ascii_ws(col: Column | str) -> Column:
     return F.trim(F.regexp_replace(c, ASCII_WS, " "))
 
 
-def collapse_spaces(col: Column | str) -> Column:
-    """Runs of spaces become one space (escaped newlines and tabs stay)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, " {2,}", " ")
-
-
 def norm_key(col: Column | str) -> Column:
     """Comparison key: NFC, any white-space run (no-break space too) to one space, trimmed, lower case."""
     c = F.col(col) if isinstance(col, str) else col

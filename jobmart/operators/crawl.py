@@ -177,6 +177,23 @@ def listing_positions(links: DataFrame, root: str = SITE_ROOT) -> DataFrame:
         F.coalesce(F.col("max_gap_days"), F.lit(0)).cast("int").alias("max_gap_days"))
 
 
+def change_log(postings: DataFrame, fields: list[str]) -> DataFrame:
+    """What changed in a posting since its download before: one row per download and field with another value.
+
+    Downloads of a URL are ordered by fetch time, then line number.  Rows without
+    a URL or a title (error pages) are no versions.  Values are compared exactly,
+    NULL equal to NULL; a first download gives no row.
+    """
+    before = Window.partitionBy("url").orderBy("fetched_at", "line_no")
+    versions = postings.filter("url is not null and job_title is not null").select(
+        "line_no", "url", "fetched_at", F.struct(*fields).alias("new"), F.lag(F.struct(*fields)).over(before).alias("old"))
+    compared = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"old.{f}").alias("old_value"), F.col(f"new.{f}").alias("new_value"))
+                         for f in fields])
+    changed = F.filter(compared, lambda c: ~c["old_value"].eqNullSafe(c["new_value"]))
+    return (versions.filter(F.col("old").isNotNull()).select("line_no", "url", "fetched_at", F.explode(changed).alias("c"))
+            .select("line_no", "c.field", "url", "fetched_at", "c.old_value", "c.new_value"))
+
+
 def activity_span(postings: DataFrame) -> DataFrame:
     """Per company name: pages, distinct URLs, first and last fetch."""
     return (postings.filter(F.col("company_name").isNotNull())

@@ -61,7 +61,7 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out: str, carry: o
     earlier input).  The scan is distributed: rows are cut into contiguous
     ranges of the order column, each range's maximum is taken in parallel,
     the maxima of all earlier ranges come from a small table of one row per
-    range (broadcast, its size fixed by the bucket count), and only the
+    range, and only the
     running maximum inside one range needs ordered rows, so no task holds more
     than one range.  One aggregate over the input sizes the ranges.
     """
@@ -76,7 +76,7 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out: str, carry: o
     carried = (tagged.groupBy("_bucket").agg(F.max(value_col).alias("_m"))
                .select("_bucket", F.max("_m").over(earlier).alias("_before")))
     inside = Window.partitionBy("_bucket").orderBy(F.col(order_col)).rangeBetween(Window.unboundedPreceding, -1)
-    scanned = tagged.join(F.broadcast(carried), "_bucket", "left")
+    scanned = tagged.join(carried, "_bucket", "left")
     parts = [F.col("_before"), F.max(value_col).over(inside)]
     if carry is not None:
         parts.append(F.lit(carry).cast(df.schema[value_col].dataType))

@@ -17,7 +17,7 @@ from jobmart.functions.sections import sections_to_json
 from jobmart.functions.text import strip_url_suffix
 from jobmart.functions.values import salary_fields
 from jobmart.operators import crawl as C
-from jobmart.operators.extract import extract_links, extract_postings as extract_records
+from jobmart.operators.extract import extract_links, extract_marked, extract_postings as extract_records
 from jobmart.operators.stats import exact_median
 from jobmart.plans.inputs import table
 from jobmart.schemas import EXTRACTED_COLUMNS, WEB_RAW_COLUMNS
@@ -54,13 +54,21 @@ def archive_postings(spark: SparkSession, base: str) -> tuple[DataFrame, DataFra
     return postings, rejects
 
 
+def store_extracted(pages: DataFrame, root: str) -> DataFrame:
+    """Parse every page once, store all lines and, apart, the rejects with their reason; return the postings.
+
+    ``pages`` has ``html`` and ``error``; a row with an error isn't parsed.
+    """
+    lines = read_layer(pages.sparkSession, write_layer(extract_marked(pages), f"{root}/lines"))
+    rejects = lines.filter(F.col("error").isNotNull())
+    write_layer(rejects.select(*[c for c in pages.columns if c != "html"]), f"{root}/rejects")
+    return lines.filter(F.col("error").isNull()).drop("error")
+
+
 def extract_postings(spark: SparkSession, base: str) -> DataFrame:
     """Extract every archived page; store postings and rejects; return the stored postings."""
-    postings, rejects = archive_postings(spark, base)
-    root = fresh_dir(spark, "extracted")
-    stored = read_layer(spark, write_layer(postings, f"{root}/postings"))
-    write_layer(rejects, f"{root}/rejects")
-    return stored.select(*EXTRACTED_COLUMNS)
+    postings = store_extracted(A.mark_pages(parsed_archive(spark, base)), fresh_dir(spark, "extracted"))
+    return postings.select(*EXTRACTED_COLUMNS)
 
 
 def dedupe_postings_by_url(spark: SparkSession, base: str) -> DataFrame:
@@ -69,6 +77,16 @@ def dedupe_postings_by_url(spark: SparkSession, base: str) -> DataFrame:
     return C.latest_by_url(postings, ["url", "line_no", "fetched_at", "job_title", "company_name", "salary", "due_date"])
 
 
+#: Fields that employers edit.
+TRACKED_FIELDS = ["job_title", "company_name", "company_scale", "company_field", "company_address", "salary",
+                  "year_of_experience", "job_city", "due_date"]
+
+
+def posting_change_log(spark: SparkSession, base: str) -> DataFrame:
+    """What employers changed in their postings between downloads."""
+    return C.change_log(archive_postings(spark, base)[0], TRACKED_FIELDS)
+
+
 def listing_links(spark: SparkSession, base: str) -> DataFrame:
     """Posting links of every fetched listing page, with its page number."""
     return extract_links(table(spark, base, "listing_pages"))
@@ -212,9 +230,9 @@ def append_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _stage(df: DataFrame, stage: str, col: str = "url") -> DataFrame:
-    """One row: stage, rows and distinct URLs without query and fragment."""
+    """One row: stage, rows and distinct absolute URLs without query and fragment."""
     return df.select(F.lit(stage).alias("stage"), F.count(F.lit(1)).alias("rows"),
-                     F.countDistinct(strip_url_suffix(col)).alias("urls"))
+                     F.countDistinct(C.posting_key(col)).alias("urls"))
 
 
 def crawl_job_site(spark: SparkSession, base: str) -> DataFrame:
@@ -224,15 +242,15 @@ def crawl_job_site(spark: SparkSession, base: str) -> DataFrame:
     recorded downloads of linked URLs go through the retry rule; usable pages
     of links that the archive does not hold yet are appended to it as JSON
     Lines.  Every archived page is extracted and written as the web CSV.
-    Links and pages meet on the URL without query and fragment, and only
-    distinct keys take part in the joins.
+    Links and pages meet on the absolute URL without query and fragment, and
+    only distinct keys take part in the joins.
     """
     root = fresh_dir(spark, "crawl")
     links = read_layer(spark, write_layer(
         listing_links(spark, base).select("listing_url", "fetched_at", "pos", "href"), f"{root}/listing_links"))
     link_file = write_lines(links, "href", f"{root}/link_file")
     linked = read_link_text(spark, link_file)
-    keys = linked.select(strip_url_suffix("url").alias("_key")).distinct()
+    keys = linked.select(C.posting_key("url").alias("_key")).distinct()
 
     downloads = C.usable_pages(table(spark, base, "fetch_log")).withColumn("_key", strip_url_suffix("url"))
     fetched = read_layer(spark, write_layer(downloads.join(keys, "_key", "left_semi").drop("_key"),
@@ -244,9 +262,7 @@ def crawl_job_site(spark: SparkSession, base: str) -> DataFrame:
     delta = append_pages_to(new_pages, f"{root}/archive_delta", first=True)
     archived = pages.select("url", "html").unionByName(A.read_archive_files(spark, delta).select("url", "html"))
 
-    postings, rejects = extract_records(archived)
-    stored = read_layer(spark, write_layer(postings, f"{root}/postings"))
-    write_layer(rejects, f"{root}/rejects")
+    stored = store_extracted(archived.withColumn("error", F.lit(None).cast("string")), root)
     csv_path = f"{root}/web_csv"
     export_web_csv_to(stored, csv_path)
     exported = (read_csv(spark, csv_path, multiline=True) if path_exists(spark, csv_path)

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from jobmart.operators import star
 from jobmart.operators.audit import assert_clean, audit_star
 from jobmart.operators.cleaning import build_trusted, clean_feed, clean_web
-from jobmart.operators.extract import extract_postings
+from jobmart.operators.extract import extract_marked
 from jobmart.plans.crawl import export_web_csv_to
 from jobmart.schemas import DIMENSIONS, FACT_TABLE, FEED_HEADERS, FEED_RAW_COLUMNS, STAR_TABLES, WEB_RAW_COLUMNS
 from jobmart.sources import archive as A
@@ -108,14 +108,7 @@ class DailyLoad:
         raw_feed = self.layer("raw/feed", lambda: land_csv(spark, feed_csv, FEED_RAW_COLUMNS, FEED_HEADERS))
         self.on_step("raw_feed")
 
-        def extracted_lines() -> DataFrame:
-            pages, bad = A.page_rows(A.parse_lines(archive_lines))
-            postings, failed = extract_postings(pages)
-            ok = postings.withColumn("error", F.lit(None).cast("string"))
-            return ok.unionByName(failed, allowMissingColumns=True).unionByName(
-                bad.drop("html"), allowMissingColumns=True)
-
-        lines = self.layer("extracted/lines", extracted_lines)
+        lines = self.layer("extracted/lines", lambda: extract_marked(A.mark_pages(A.parse_lines(archive_lines))))
         postings = self.layer("extracted/postings", lambda: lines.filter(F.col("error").isNull()).drop("error"))
         self.layer("extracted/rejects", lambda: lines.filter(F.col("error").isNotNull())
                    .select("line_no", "url", "error"))

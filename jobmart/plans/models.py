@@ -27,6 +27,8 @@ from jobmart.sources.layers import write_layer
 
 LOG = logging.getLogger(__name__)
 HOLDOUT_BUCKETS = 5
+# Predictions are positive, in million VND.
+LEAST_SALARY = 0.001
 WORD_PATTERN = "[^\\p{L}\\p{M}\\p{N}]+"
 
 
@@ -126,14 +128,14 @@ def with_midpoint(rows: DataFrame) -> DataFrame:
 
 def train_salary(features: DataFrame) -> tuple[PipelineModel, dict]:
     """Fit on labelled rows outside the hold-out; return the model and the hold-out median absolute % error."""
-    labelled = (features.filter(F.col("midpoint").isNotNull() & (F.col("midpoint") > 0))
-                .withColumn("log_mid", F.log(F.col("midpoint"))))
+    labelled = (features.filter(F.col("midpoint").isNotNull())
+                .withColumn("log_mid", F.log1p(F.col("midpoint"))))
     train = labelled.filter(~in_holdout(F.col("job_id")))
     test = labelled.filter(in_holdout(F.col("job_id")))
     model = salary_pipeline().fit(train)
     errors = model.transform(test).select(
-        (F.abs(F.exp(F.col("prediction")) - F.col("midpoint")) / F.col("midpoint")).alias("ape"))
-    row = errors.agg(F.count(F.lit(1)).alias("n"), F.median("ape").alias("mdape")).first()
+        (F.abs(F.expm1(F.col("prediction")) - F.col("midpoint")) / F.col("midpoint")).alias("ape"))
+    row = errors.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("ape", 0.5).alias("mdape")).first()
     return model, {"holdout_rows": row.n, "median_abs_pct_error": row.mdape}
 
 
@@ -145,5 +147,5 @@ def salary_regressor(spark: SparkSession, base: str) -> DataFrame:
     features = with_midpoint(salary_features(trusted(spark, base))).checkpoint()
     model, metrics = train_salary(features)
     _store(spark, "salary_regressor", model, metrics)
-    unlabelled = features.filter(F.col("midpoint").isNull() | (F.col("midpoint") <= 0))
-    return model.transform(unlabelled).select("job_id", "url_job", F.exp("prediction").alias("predicted_midpoint"))
+    unlabelled = features.filter(F.col("midpoint").isNull())
+    return model.transform(unlabelled).select("job_id", "url_job", F.greatest(F.expm1("prediction"), F.lit(LEAST_SALARY)).alias("predicted_midpoint"))

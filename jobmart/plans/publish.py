@@ -4,8 +4,10 @@ The connection address and login are parameters (or the session settings
 ``spark.jobmart.jdbc.url``, ``.user``, ``.password``), never written into the
 code.  Tables are replaced with ``truncate``, so a table the database
 already defines keeps its definition (types, constraints, grants) and only
-its rows change.  The dimensions are written before the fact, so a database
-that enforces foreign keys always finds the members a fact row points to.
+its rows change.  The fact is emptied first, then the dimensions are loaded and
+the fact last, so a fact row always finds the members it points to.  Databases
+that refuse to truncate a table which foreign keys refer to need the writer
+option ``cascadeTruncate`` among the connection properties.
 """
 
 from __future__ import annotations
@@ -15,17 +17,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.operators import star
 from jobmart.operators.audit import assert_clean, audit_star
-from jobmart.plans.inputs import trusted
-from jobmart.plans.warehouse import write_star
+from jobmart.plans.warehouse import stored_star
 from jobmart.schemas import DIMENSIONS, FACT_TABLE, STAR_TABLES
 from jobmart.session import fresh_dir
 
 URL_CONF = "spark.jobmart.jdbc.url"
 USER_CONF = "spark.jobmart.jdbc.user"
 PASSWORD_CONF = "spark.jobmart.jdbc.password"
-# Rows per JDBC insert batch and writers per table.
+# Rows per JDBC insert batch, and connections that write a table at most.
 BATCH_ROWS = "10000"
 WRITERS = 8
 
@@ -46,17 +46,15 @@ def connection(spark: SparkSession, url: str | None = None, user: str | None = N
     return url, props
 
 
-def publish_tables(tables: dict[str, DataFrame], url: str, props: dict[str, str]) -> None:
+def publish_tables(tables: dict[str, DataFrame], url: str, props: dict[str, str], writers: int = WRITERS) -> None:
     """Replace each star table's rows in the database: dimensions first, then the fact.
 
-    The fact is written by at most ``WRITERS`` tasks so the database sees a
-    bounded number of connections however many partitions the fact has.
+    Each table is written by at most ``writers`` tasks, so the database sees a
+    bounded number of connections however many partitions a table has.
     """
-    for name in list(DIMENSIONS) + [FACT_TABLE]:
-        df = tables[name]
-        if name == FACT_TABLE:
-            df = df.coalesce(WRITERS)
-        (df.write.format("jdbc").mode("overwrite")
+    no_facts = tables[FACT_TABLE].limit(0)
+    for name, df in [(FACT_TABLE, no_facts), *((n, tables[n]) for n in DIMENSIONS), (FACT_TABLE, tables[FACT_TABLE])]:
+        (df.coalesce(writers).write.format("jdbc").mode("overwrite")
          .option("url", url).option("dbtable", name)
          .option("truncate", "true").option("batchsize", BATCH_ROWS)
          .options(**props).save())
@@ -80,7 +78,7 @@ def publish_star(spark: SparkSession, base: str, url: str | None = None, user: s
     Nothing is written to the database when the audit finds a violation.
     """
     address, props = connection(spark, url, user, password)
-    stored = write_star(star.build_star(trusted(spark, base)), fresh_dir(spark, "star"))
+    stored = stored_star(spark, base)
     assert_clean(audit_star(stored))
     publish_tables(stored, address, props)
     return database_counts(spark, address, props)
@@ -124,7 +122,5 @@ GROUP BY l.job_city
 
 def query_star_sql(spark: SparkSession, base: str) -> DataFrame:
     """Build and store the star, then save the postings per city as a table with SQL."""
-    root = fresh_dir(spark, "star_sql")
-    stored = write_star(star.build_star(trusted(spark, base)), f"{root}/star")
-    register_star(spark, stored)
-    return run_sql(spark, CITY_POSTINGS_SQL, save_as=f"{root}/city_postings")
+    register_star(spark, stored_star(spark, base))
+    return run_sql(spark, CITY_POSTINGS_SQL, save_as=fresh_dir(spark, "city_postings"))

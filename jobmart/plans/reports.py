@@ -7,15 +7,17 @@ one space, trimmed, lower case); spellings are not merged beyond that.
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.functions.text import is_blank, norm_key, nfc
+from jobmart.functions.sections import parse_sections, section_content
+from jobmart.functions.text import collapse_ascii_ws, is_blank, norm_key, nfc
 from jobmart.functions.values import first_int, parse_any_date, salary_fields
 from jobmart.operators.stats import exact_median, share_of_total, top_k_per_group
 from jobmart.plans.inputs import feed_foundation, table, trusted, web_foundation
-from jobmart.schemas import SECTION_COLUMNS
+from jobmart.schemas import SECTION_COLUMNS, SECTION_LABELS
 
 # Splits a title into words: every character that is not a letter, mark or digit.
 WORD_SPLIT = "[^\\p{L}\\p{M}\\p{N}]+"
@@ -83,6 +85,41 @@ def salary_by_city(spark: SparkSession, base: str) -> DataFrame:
     return stats.select("city", "postings", "median_midpoint", "avg_midpoint")
 
 
+def salary_by_industry(spark: SparkSession, base: str) -> DataFrame:
+    """Exact median salary midpoint in million VND per industry of the feed; a NULL industry is its own group."""
+    mids = vnd_midpoints(feed_foundation(spark, base, with_ids=False).select("salary", "industry"))
+    return exact_median(mids, ["industry"], "midpoint", "median_midpoint", count_out="postings").select("industry", "postings", "median_midpoint")
+
+
+def unrouted_titles(web: DataFrame) -> DataFrame:
+    """Section titles that cleaning ignores, with the postings that would gain text if they were recognised.
+
+    ``label`` is the known label that a title equals but for case, white space
+    or Unicode form; ``gained`` counts the postings that have nothing under it.
+    """
+    def unknown(section: F.Column) -> F.Column:
+        return section["content"].isNotNull() & ~F.coalesce(section["title"].isin(*SECTION_LABELS), F.lit(False))
+
+    sections = parse_sections(collapse_ascii_ws("job_description"))
+    rows = web.filter(F.col("job_title").isNotNull()).select(sections.alias("sections"))
+    absent = [section_content(F.col("sections"), label).isNull().cast("bigint").alias(name) for label, name in SECTION_LABELS.items()]
+    titles = rows.select(F.filter("sections", unknown)["title"].alias("titles"), *absent)
+    each = titles.select("*", F.explode(F.array_distinct("titles")).alias("title"))
+    copies = F.size(F.filter("titles", lambda t: t.eqNullSafe(F.col("title"))))
+    counted = each.groupBy("title").agg(F.sum(copies).alias("sections"), F.count(F.lit(1)).alias("postings"),
+                                        *[F.sum(name).alias(name) for name in SECTION_LABELS.values()])
+    keyed = counted.withColumn("_key", norm_key("title"))
+    is_label = {label: F.col("_key") == " ".join(unicodedata.normalize("NFC", label).split()).lower() for label in SECTION_LABELS}
+    return keyed.select("title", "sections", "postings",
+                        F.coalesce(*[F.when(same, F.lit(label)) for label, same in is_label.items()]).alias("label"),
+                        F.coalesce(*[F.when(same, F.col(SECTION_LABELS[label])) for label, same in is_label.items()]).alias("gained"))
+
+
+def unrouted_section_titles(spark: SparkSession, base: str) -> DataFrame:
+    """Description section titles of the web postings that cleaning ignores."""
+    return unrouted_titles(table(spark, base, "web_postings"))
+
+
 def approx_salary_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of the midpoint per city (bounded memory per group)."""
     mids = with_city(vnd_midpoints(trusted(spark, base, with_ids=False).select("salary", "job_city")))

@@ -8,10 +8,13 @@ work folder and return the stored rows.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobmart.functions.keys import surrogate_key
 from jobmart.operators import star
 from jobmart.operators.audit import audit_star as audit_tables
 from jobmart.plans.inputs import feed_foundation, table, trusted, web_foundation
@@ -52,11 +55,14 @@ def star_tables(spark: SparkSession, base: str, with_ids: bool = True) -> dict[s
     return star.build_star(trusted(spark, base, with_ids))
 
 
+def stored_star(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """The star's tables, stored; the sources are cleaned once, into a stored trusted layer."""
+    return write_star(star.build_star(_stored(trusted(spark, base), "trusted")), fresh_dir(spark, "star"))
+
+
 def build_star(spark: SparkSession, base: str) -> DataFrame:
-    """Write the five dimensions and the fact from a stored trusted layer; return the fact."""
-    stored_trusted = _stored(trusted(spark, base), "trusted")
-    stored = write_star(star.build_star(stored_trusted), fresh_dir(spark, "star"))
-    return stored[FACT_TABLE]
+    """Write the five dimensions and the fact; return the fact."""
+    return stored_star(spark, base)[FACT_TABLE]
 
 
 def _dimension(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -105,6 +111,28 @@ def industry_summary(spark: SparkSession, base: str) -> DataFrame:
     return summarize_industries(tables[FACT_TABLE], tables["dim_industry"], tables["dim_company"])
 
 
+def subtotals(tables: dict[str, DataFrame]) -> DataFrame:
+    """Postings, hiring companies and openings of the star by city, industry and job type, with every subtotal.
+
+    ``level`` names the columns that a row is grouped by; the others are NULL.
+    A NULL industry is a value of its own, told from a subtotal by ``level``.
+    """
+    by = ["job_city", "industry", "job_type"]
+    rows = tables[FACT_TABLE]
+    for name, column in zip(["dim_working_location", "dim_industry", "dim_job_type", "dim_company"], [*by, "company_name"]):
+        key = DIMENSIONS[name].key
+        rows = rows.join(tables[name].select(key, column), key, "left")
+    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by])
+    return rows.select(*by, "company_name", "number_candidate").cube(*by).agg(
+        level.alias("level"), F.count(F.lit(1)).alias("postings"), F.countDistinct("company_name").alias("companies"),
+        F.sum("number_candidate").cast("bigint").alias("openings")).select("level", *by, "postings", "companies", "openings")
+
+
+def star_subtotals(spark: SparkSession, base: str) -> DataFrame:
+    """Dashboard figures of the star with every subtotal."""
+    return subtotals(star_tables(spark, base, with_ids=False))
+
+
 def lookup_company_keys(spark: SparkSession, base: str) -> DataFrame:
     """Attach the published company key to each trusted posting, joining on the name alone."""
     rows = trusted(spark, base).select("job_id", "url_job", "company_name")
@@ -146,9 +174,37 @@ def upsert_company_dim(spark: SparkSession, base: str) -> DataFrame:
     return _stored(merged, "dim_company_merged")
 
 
+def company_history(loads: DataFrame, published: DataFrame) -> DataFrame:
+    """From when to when each company profile was listed, given full lists by ``loaded_at``.
+
+    One row per profile and unbroken run of loads that hold it: ``valid_from`` is
+    the run's first load and ``valid_to`` the next load after it, or NULL while
+    the profile is still listed.  A profile keeps its published key; others get
+    a hash of their attributes, so every run gives the same key.
+    """
+    attributes = DIMENSIONS["dim_company"].attributes
+    known = published.groupBy(*attributes).agg(F.min("company_id").alias("_id"))
+    equal = reduce(and_, [F.col(f"l.{c}").eqNullSafe(F.col(f"k.{c}")) for c in attributes])
+    listed = (loads.select("loaded_at", *attributes).distinct().alias("l").join(known.alias("k"), equal, "left")
+              .select(F.coalesce("_id", surrogate_key(*[f"l.{c}" for c in attributes])).alias("company_id"), "l.*"))
+    # One row per load, so that a single task can number them.
+    by_time = Window.orderBy("loaded_at")
+    calendar = loads.select("loaded_at").distinct().select(
+        "loaded_at", F.row_number().over(by_time).alias("_load"), F.lead("loaded_at").over(by_time).alias("_next"))
+    place = F.row_number().over(Window.partitionBy("company_id").orderBy("_load"))
+    runs = (listed.select("company_id", "loaded_at").join(calendar, "loaded_at").withColumn("_run", F.col("_load") - place)
+            .groupBy("company_id", "_run").agg(F.min("loaded_at").alias("valid_from"), F.max_by("_next", "_load").alias("valid_to")))
+    return listed.drop("loaded_at").distinct().join(runs, "company_id").select("company_id", *attributes, "valid_from", "valid_to")
+
+
+def company_dim_history(spark: SparkSession, base: str) -> DataFrame:
+    """History of the company dimension over the daily loads, written and read back."""
+    return _stored(company_history(table(spark, base, "company_loads"), table(spark, base, "published_companies")), "dim_company_history")
+
+
 def audit_star(spark: SparkSession, base: str) -> DataFrame:
-    """Warehouse rules over the star built from the trusted rows."""
-    return audit_tables(star_tables(spark, base))
+    """Warehouse rules over the stored star."""
+    return audit_tables(stored_star(spark, base))
 
 
 def preview_rows(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:

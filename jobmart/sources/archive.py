@@ -45,11 +45,6 @@ def split_pages(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed.filter(F.col("error").isNull()), parsed.filter(F.col("error").isNotNull())
 
 
-def read_archive_table(spark: SparkSession, path: str) -> DataFrame:
-    """Archive lines stored as a table (``line_no``, ``fetched_at``, ``line``), parsed."""
-    return parse_lines(spark.read.parquet(path))
-
-
 def read_archive_files(spark: SparkSession, path: str, schema: T.StructType = ARCHIVE_RECORD) -> DataFrame:
     """JSON Lines files of the archive, parsed; malformed lines come back with ``error``."""
     raw = spark.read.schema(_with_corrupt(schema)).options(**_PARSE_OPTIONS).json(path)

@@ -20,6 +20,7 @@ def test_industry_model_beats_the_most_common_label(spark, data_dir):
     top = held.groupBy("industry").count().agg(F.max("count")).first()[0]
     assert metrics["holdout_rows"] == held.count() > 0
     assert metrics["accuracy"] > top / metrics["holdout_rows"]
+    assert metrics["accuracy"] >= 0.75
 
 
 def test_salary_model_beats_the_training_median(spark, data_dir):
@@ -32,6 +33,7 @@ def test_salary_model_beats_the_training_median(spark, data_dir):
     baseline = statistics.median(abs(guess - m) / m for m in held)
     assert metrics["holdout_rows"] == len(held) > 0
     assert metrics["median_abs_pct_error"] < baseline
+    assert metrics["median_abs_pct_error"] <= 0.35
 
 
 def test_every_crawled_posting_gets_one_prediction(spark, small):
