@@ -140,6 +140,14 @@ def week_of(ts: Column | str) -> Column:
     return F.trunc(utc_day(ts), "week")
 
 
+def page_versions(pages: DataFrame) -> DataFrame:
+    """Each distinct (url, html) once, NULL equal to NULL: the line of its latest download, first and last fetch, downloads."""
+    return (pages.groupBy("url", "html").agg(
+        F.max(F.struct("fetched_at", "line_no"))["line_no"].alias("line_no"), F.min("fetched_at").alias("first_fetched"),
+        F.max("fetched_at").alias("last_fetched"), F.count(F.lit(1)).alias("downloads"))
+        .select("line_no", "url", "html", "first_fetched", "last_fetched", "downloads"))
+
+
 def volume_by_week(pages: DataFrame) -> DataFrame:
     """Downloads per week and URLs whose first download falls in that week."""
     rows = pages.filter(F.col("url").isNotNull())

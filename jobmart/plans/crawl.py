@@ -125,6 +125,25 @@ def crawl_status_daily(spark: SparkSession, base: str) -> DataFrame:
     return C.status_daily(table(spark, base, "fetch_log"))
 
 
+def compact_archive(lines: DataFrame, root: str) -> DataFrame:
+    """Rewrite archive lines below ``root`` with each page version once; the given lines stay as they are.
+
+    ``versions`` holds the pages with their download times, ``archive`` the same
+    pages as JSON Lines, and ``quarantine`` the malformed lines, unchanged.
+    """
+    spark = lines.sparkSession
+    parsed = A.parse_lines(lines.withColumn("raw", F.col("line")))
+    write_lines(parsed.filter(F.col("error").isNotNull()), "raw", f"{root}/quarantine")
+    versions = read_layer(spark, write_layer(C.page_versions(parsed.filter(F.col("error").isNull())), f"{root}/versions"))
+    write_lines(versions.select(A.archive_record("url", "html").alias("line")), "line", f"{root}/archive")
+    return versions
+
+
+def compact_page_archive(spark: SparkSession, base: str) -> DataFrame:
+    """The page archive with each page version stored once."""
+    return compact_archive(table(spark, base, "page_archive"), fresh_dir(spark, "compacted"))
+
+
 def repost_changes(spark: SparkSession, base: str) -> DataFrame:
     """Pages downloaded at least twice and their number of distinct versions."""
     pages, _ = read_pages(spark, base)

@@ -164,14 +164,22 @@ def lookup_attribute_keys(spark: SparkSession, base: str) -> DataFrame:
     return rows.select("job_id", "url_job", "industry_id", "working_time_id", "job_type_id")
 
 
-def upsert_company_dim(spark: SparkSession, base: str) -> DataFrame:
-    """Merge this load's companies into the published dimension; stored keys never change."""
+def merge_companies(spark: SparkSession, path: str, postings: DataFrame) -> DataFrame:
+    """Add the companies of ``postings`` to the dimension stored at ``path`` and return it.
+
+    The table is replaced in one step; stored members and their keys never
+    change, and companies that it holds already add nothing.
+    """
     dim = DIMENSIONS["dim_company"]
-    published = table(spark, base, "published_companies")
-    candidates = trusted(spark, base, with_ids=False).filter(F.col("company_name").isNotNull())
-    merged = star.upsert_members(published, candidates, dim.attributes, dim.key,
-                                 F.current_timestamp(), uuid.uuid4().hex)
-    return _stored(merged, "dim_company_merged")
+    candidates = postings.filter(F.col("company_name").isNotNull())
+    merged = star.upsert_members(read_layer(spark, path), candidates, dim.attributes, dim.key, F.current_timestamp(), uuid.uuid4().hex)
+    return read_layer(spark, write_layer(merged, path))
+
+
+def upsert_company_dim(spark: SparkSession, base: str) -> DataFrame:
+    """Merge this load's companies into a copy of the published dimension."""
+    copy = write_layer(table(spark, base, "published_companies"), fresh_dir(spark, "dim_company"))
+    return merge_companies(spark, copy, trusted(spark, base, with_ids=False))
 
 
 def company_history(loads: DataFrame, published: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from jobmart.functions import keys
 from jobmart.operators import crawl, star
 from jobmart.operators.audit import audit_star
 from jobmart.plans import reports, warehouse
-from jobmart.plans.crawl import store_extracted
+from jobmart.plans.crawl import compact_archive, store_extracted
 from jobmart.schemas import TRUSTED_COLUMNS
+from jobmart.sources import archive
 
 PROFILE = "company_name string, company_overview string, company_scale string, company_field string"
 
@@ -103,3 +104,24 @@ def test_relative_links_meet_absolute_pages(spark):
     links = spark.createDataFrame([("/viec-lam/a.html?x=1",), ("https://other.example/b#top",)], "href string")
     assert [r[0] for r in links.select(crawl.posting_key("href", "https://site.example")).collect()] == [
         "https://site.example/viec-lam/a.html", "https://other.example/b"]
+
+
+def test_a_second_merge_adds_no_company(spark, scratch):
+    path = f"{scratch}/dim_company"
+    spark.createDataFrame([("id-1", "A", None, "10", None, day(1))], "company_id string, " + PROFILE + ", loaded_at timestamp").write.parquet(path)
+    postings = spark.createDataFrame([("A", None, "10", None), ("A", None, "20", None), ("B", "x", None, "IT"), (None, "x", None, None)] * 2, PROFILE)
+    first = sorted(map(tuple, warehouse.merge_companies(spark, path, postings).collect()), key=str)
+    again = sorted(map(tuple, warehouse.merge_companies(spark, path, postings).collect()), key=str)
+    assert again == first and len(first) == 3 and "id-1" in {r[0] for r in first}
+
+
+def test_compacted_archive_keeps_every_version_and_malformed_line(spark, scratch):
+    a, b, broken, no_url = '{"url": "u", "html": "é\\n1"}', '{"url": "u", "html": "2"}', '{"url": "u", "ht', '{"html": "2"}'
+    rows = [(n, day(d), line) for n, d, line in [(1, 1, a), (2, 3, a), (3, 2, b), (4, 1, broken), (5, 1, no_url), (6, 4, a)]]
+    lines = spark.createDataFrame(rows, "line_no long, fetched_at timestamp, line string")
+    versions = compact_archive(lines, scratch)
+    got = {(r.url, r.html): (r.line_no, r.first_fetched.day, r.last_fetched.day, r.downloads) for r in versions.collect()}
+    assert got == {("u", "é\n1"): (6, 1, 4, 3), ("u", "2"): (3, 2, 2, 1), (None, "2"): (5, 1, 1, 1)}
+    assert [r[0] for r in spark.read.text(f"{scratch}/quarantine").collect()] == [broken]
+    reread = archive.read_archive_files(spark, f"{scratch}/archive").collect()
+    assert {(r.url, r.html, r.error) for r in reread} == {(*key, None) for key in got}
