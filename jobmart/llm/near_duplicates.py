@@ -12,6 +12,10 @@ documents yields n - 1 candidates, not n * n / 2.  A candidate becomes a link
 when the two full shingle sets are similar enough.  Documents whose candidate
 failed may still belong to each other: further rounds put those of a bucket
 that are left to a new centre each, until a round finds no link.
+
+Buckets that hold several components even then are settled exactly.  Similar sets
+share one of their rarest shingles, so a join on these finds every link that is
+left, while a template common to thousands of texts yields no candidates.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ from jobmart.session import ship_package
 SHINGLE_WORDS = 5
 #: Least similarity of a link, in percent of the union.
 SIMILAR_PERCENT = 75
+#: Shingles are counted in so many slots to tell rare ones from common ones; a power of two.
+RARITY_SLOTS = 1 << 20
 #: Bins of a signature; a power of two.
 BINS = 256
 #: Two documents at the least similarity miss all of 96 bands of 8 bins once in 25,000 times.
@@ -144,6 +150,58 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .filter(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * SIMILAR_PERCENT).select("u", "v"))
 
 
+def _rare_shingles(open_sets: DataFrame) -> DataFrame:
+    """The rarest shingles of each set, one row each, with the number of shingles from there on (``rest``).
+
+    A set that is similar enough to another of any size shares one of these with it.
+    """
+    slots = (open_sets.select(F.explode("shingles").alias("s")).groupBy(F.col("s").bitwiseAND(RARITY_SLOTS - 1).alias("slot"))
+             .agg(F.count(F.lit(1)).alias("sets")).toArrow())
+    counts = np.zeros(RARITY_SLOTS, np.int64)
+    counts[slots.column("slot").to_numpy()] = slots.column("sets").to_numpy()
+    shared = open_sets.sparkSession.sparkContext.broadcast(counts)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare, rest = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for row in batch.column("shingles"):
+                shingles = row.values.to_numpy()
+                n = len(shingles)
+                order = np.lexsort((shingles, shared.value[shingles & (RARITY_SLOTS - 1)]))
+                rare.append(shingles[order[: n - -(-n * SIMILAR_PERCENT // 100) + 1]])
+                rest.append(n - np.arange(len(rare[-1])))
+            at = np.repeat(np.arange(batch.num_rows), [len(r) for r in rare[1:]])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(pa.array(at)) for c in ("doc_id", "component_id", "n")), pa.array(np.concatenate(rare)), pa.array(np.concatenate(rest))],
+                ["doc_id", "component_id", "n", "shingle", "rest"])
+
+    return open_sets.select("doc_id", "component_id", "n", "shingles").mapInArrow(run, "doc_id long, component_id long, n int, shingle long, rest long")
+
+
+def _open_pairs(members: DataFrame, sets: DataFrame, keep: Callable[..., DataFrame]) -> DataFrame:
+    """Candidates (u, v) among all documents whose buckets hold several components; no similar pair of two components is missing.
+
+    Components meet at a shingle before their documents do, so the documents of one are never paired with each other.
+    """
+    several = lambda rows, key: rows.join(
+        rows.groupBy(key).agg(F.min("component_id").alias("a"), F.max("component_id").alias("b")).filter("a < b").select(key), key, "left_semi")
+    unsettled = keep(several(members, "key").select("doc_id", "component_id").distinct(), "unsettled")
+    rare = keep(several(_rare_shingles(sets.join(small_side(unsettled), "doc_id")), "shingle"), "rare-shingles")
+    # The smaller set of a pair shares a shingle even earlier in its order.
+    early = rare.filter(F.col("rest") * (100 + SIMILAR_PERCENT) >= F.col("n") * 2 * SIMILAR_PERCENT)
+    side = lambda rows, name: rows.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "shingle"))
+    bounds = lambda rows, name: side(rows.groupBy("shingle", "component_id").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.max("rest").alias("rest")), name)
+    met = (bounds(early, "u").join(bounds(rare, "v"), "shingle")
+           .filter((F.col("component_id_u") != F.col("component_id_v")) & (F.col("least_u") <= F.col("most_v"))
+                   & (F.least("rest_u", "rest_v") * (100 + SIMILAR_PERCENT) >= (F.col("least_u") + F.col("least_v")) * SIMILAR_PERCENT))
+           .select("shingle", "component_id_u", "component_id_v"))
+    pairs = (met.join(side(early, "u"), ["shingle", "component_id_u"]).join(side(rare, "v"), ["shingle", "component_id_v"])
+             .filter((F.col("n_u") <= F.col("n_v"))
+                     & (F.least("rest_u", "rest_v") * (100 + SIMILAR_PERCENT) >= (F.col("n_u") + F.col("n_v")) * SIMILAR_PERCENT)))
+    return pairs.select(F.least("doc_id_u", "doc_id_v").alias("u"), F.greatest("doc_id_u", "doc_id_v").alias("v")).distinct()
+
+
 def _groups(docs: DataFrame, keep: Callable[..., DataFrame]) -> DataFrame:
     """Groups of ``docs`` (``doc_id``, ``text``), read from steps that ``keep`` stores."""
     ship_package(docs.sparkSession)
@@ -165,14 +223,23 @@ def _groups(docs: DataFrame, keep: Callable[..., DataFrame]) -> DataFrame:
                 .mapInArrow(_full_sets, "doc_id long, shingles array<long>").withColumn("n", F.size("shingles")), "shingle-sets")
     links = keep(_confirmed(pairs, sets).unionByName(repeated), "links-0")
     groups = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+
+    def merged(name: str) -> DataFrame:
+        edges = links.unionByName(groups.select(F.col("component").alias("u"), F.col("node").alias("v")))
+        return keep(connected_components(edges), name)
+
+    def left_over() -> DataFrame:
+        return (heads.join(near, "doc_id", "left_semi").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                .select("doc_id", F.coalesce("component", "doc_id").alias("component_id"), F.explode("keys").alias("key")))
+
     seed = 0
     while not links.isEmpty():
-        edges = links.unionByName(groups.select(F.col("component").alias("u"), F.col("node").alias("v")))
-        groups = keep(connected_components(edges), f"groups-{seed}")
+        groups = merged(f"groups-{seed}")
         seed += 1
-        members = (heads.join(near, "doc_id", "left_semi").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                   .select("doc_id", F.coalesce("component", "doc_id").alias("component_id"), F.explode("keys").alias("key")))
-        links = keep(_confirmed(_star_pairs(members, seed), sets), f"links-{seed}")
+        links = keep(_confirmed(_star_pairs(left_over(), seed), sets), f"links-{seed}")
+    links = keep(_confirmed(_open_pairs(left_over(), sets, keep), sets), "links-last")
+    if not links.isEmpty():
+        groups = merged("groups-last")
 
     joined = first.join(groups.withColumnRenamed("node", "u"), "u", "left").select("doc_id", F.coalesce("component", "u").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")

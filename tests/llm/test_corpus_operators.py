@@ -71,6 +71,15 @@ def test_near_duplicates_accept_repeated_and_null_ids(spark):
     assert got == [(7, 7, True), (7, 7, True), (9, 7, False), (None, None, True)]
 
 
+def test_near_duplicates_among_many_texts_of_one_template(spark):
+    # Made-up texts: all hold the template, but only the last two have so little else that they are near copies.
+    template = " ".join(f"t{i}" for i in range(104))
+    texts = [" ".join([template, *(f"own{i}x{k}" for k in range(40 if i < 600 else 14))]) for i in range(602)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(rows).collect()}
+    assert got == {i: min(i, 600) for i in range(602)}
+
+
 def test_passages_match_a_scan_of_all_windows(spark, docs, none):
     items = [" ".join(BASE[5:25]), "Two words", None, "", " ".join(BASE[5:25]), "nowhere " * 12]
     tests = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
