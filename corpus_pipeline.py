@@ -33,9 +33,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    found = decontamination.contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return _without(docs, found.filter("contaminated"), "contaminated")
+    """Documents that hold no passage of the benchmark, neither word for word nor with a few words changed."""
+    found = decontamination.contamination(docs, read_table(spark, sf_dir, "benchmark"), proximity=True)
+    return _without(docs, found.filter("contaminated or n_near_hit > 0"), "contaminated")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,6 +33,8 @@ BYTES_PER_PASS = 2 << 20
 SHARDS_AT_ONCE = 4
 #: A proximity match has this many of a window's words within ``WINDOW_WORDS + SLACK_WORDS`` words.
 NEAR_WORDS, SLACK_WORDS = 8, 3
+#: Stretches that are compared with their windows at a time.
+STRETCHES_AT_ONCE = 1 << 16
 
 INDEX = "doc_ids array<long>, bounds array<int>, terms array<long>, ends array<int>, positions array<int>"
 
@@ -134,16 +136,34 @@ class ShardIndex:
         for k in range(WINDOW_WORDS - NEAR_WORDS + 1):
             term = number[full, rarest[:, k]]
             which, start = self.candidates(np.maximum(term, 0), rarest[:, k])
-            pairs.append(np.stack([full[which], start])[:, term[which] >= 0])
-        window, start = np.unique(np.concatenate(pairs, axis=1), axis=1)
-        doc = np.clip(np.searchsorted(self.bounds, start, side="right") - 1, 0, max(len(self.bounds) - 2, 0))
-        hits = np.zeros(len(start), np.int64)
-        at = start[:, None] - SLACK_WORDS + np.arange(span + SLACK_WORDS)
-        inside = (at >= self.bounds[doc][:, None]) & (at < self.bounds[np.minimum(doc + 1, len(self.bounds) - 1)][:, None])
-        seen = np.where(inside, self.term_at[np.clip(at, 0, max(len(self.term_at) - 1, 0))] if len(self.term_at) else -2, -2)
-        for k in range(WINDOW_WORDS):
-            hits += (seen == number[window, k][:, None]).any(1) & (number[window, k] >= 0)
-        return window[hits >= NEAR_WORDS], np.maximum(start[hits >= NEAR_WORDS], self.bounds[doc][hits >= NEAR_WORDS])
+            pairs.append((full[which] * (len(self.positions) + WINDOW_WORDS) + start + WINDOW_WORDS)[term[which] >= 0])
+        window, start = np.divmod(np.unique(np.concatenate(pairs)), len(self.positions) + WINDOW_WORDS)
+        start -= WINDOW_WORDS
+        ordered = np.full(number.shape, -1, np.int32)
+        ordered[full] = np.take_along_axis(number[full], rarest, axis=1)
+        width = span + SLACK_WORDS
+        stretches = np.lib.stride_tricks.sliding_window_view(np.pad(self.term_at, width, constant_values=-2), width)
+        # Fewer words of a passage than this may precede the document that holds the rest.
+        doc = np.clip(np.searchsorted(self.bounds, start + WINDOW_WORDS - NEAR_WORDS, side="right") - 1, 0, len(self.bounds) - 2)
+        enough = np.zeros(len(start), bool)
+        for a in range(0, len(start), STRETCHES_AT_ONCE):
+            close = np.arange(a, min(a + STRETCHES_AT_ONCE, len(start)))
+            seen, missed = stretches[start[close] + span], np.zeros(len(close), np.int64)
+            for k in range(WINDOW_WORDS):
+                wanted = ordered[window[close], k]
+                missed += (wanted < 0) | ~(seen == wanted[:, None]).any(1)
+                left = missed <= WINDOW_WORDS - NEAR_WORDS
+                close, seen, missed = close[left], seen[left], missed[left]
+            at = start[close, None] - SLACK_WORDS + np.arange(width)
+            seen = np.where((at >= self.bounds[doc[close]][:, None]) & (at < self.bounds[doc[close] + 1][:, None]), seen, -2)
+            # Each word of the stretch serves one word of the window, and all lie within ``span`` words.
+            terms = ordered[window[close]]
+            earlier = np.tril(terms[:, :, None] == terms[:, None, :], -1).sum(2)
+            for shift in range(SLACK_WORDS + 1):
+                stretch = seen[:, shift : shift + span]
+                met = ((stretch[:, None, :] == terms[:, :, None]).sum(2) > earlier) & (terms >= 0)
+                enough[close[met.sum(1) >= NEAR_WORDS]] = True
+        return window[enough], np.maximum(start[enough], self.bounds[doc[enough]])
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[ShardIndex]:
@@ -208,23 +228,35 @@ def find_passages(index: DataFrame, tests: DataFrame, id_col: str = "item_id", t
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Words of every document that lie in passages of the benchmark, and the items they come from."""
-    return contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    """Words of every document that lie in exact and in near passages of the benchmark, and the items they come from."""
+    return contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), proximity=True)
 
 
-def contamination(docs: DataFrame, tests: DataFrame) -> DataFrame:
+def contamination(docs: DataFrame, tests: DataFrame, proximity: bool = False) -> DataFrame:
     """One row per document: words, words in exact benchmark passages, and the items found.
 
-    Rows that repeat an id share their matches; null ids never match.
+    With ``proximity``, ``n_near_hit`` and ``n_near_items`` count the words and
+    items of near passages, exact ones of full windows included.  Rows that
+    repeat an id share their matches; null ids never match.
     """
     index = build_index(docs)
     documents = index.selectExpr("inline(transform(doc_ids, (d, i) -> named_struct('doc_id', d, "
                                  "'n_words', cast(bounds[i + 1] - bounds[i] as long))))")
-    passages = stored(find_passages(index, tests, proximity=False), "passages", batch_rows=SHARDS_AT_ONCE)
-    items = passages.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-    words = (passages.select("doc_id", F.explode(F.expr("sequence(first_word, end_word - 1)")).alias("word")).distinct()
-             .groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_hit")))
-    hits = F.coalesce("n_hit", F.lit(0)).cast("long")
-    return (documents.join(items.join(words, "doc_id"), "doc_id", "left")
-            .select("doc_id", "n_words", hits.alias("n_hit"), F.greatest(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
-                    F.sha2(F.coalesce(F.concat_ws(",", "items"), F.lit("")), 256).alias("items_sha256"), (hits > 0).alias("contaminated")))
+    passages = stored(find_passages(index, tests, proximity=proximity), "passages", batch_rows=SHARDS_AT_ONCE)
+
+    def matches(kind: str) -> DataFrame:
+        found = passages.filter(F.col("kind") == kind)
+        items = found.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias(f"{kind}_items"))
+        words = (found.select("doc_id", F.explode(F.expr("sequence(first_word, end_word - 1)")).alias("word")).distinct()
+                 .groupBy("doc_id").agg(F.count(F.lit(1)).alias(f"{kind}_hit")))
+        return items.join(words, "doc_id")
+
+    counts = lambda kind: (F.coalesce(f"{kind}_hit", F.lit(0)).cast("long"), F.greatest(F.size(f"{kind}_items"), F.lit(0)).cast("long"))
+    hits, n_items = counts("phrase")
+    columns = ["doc_id", "n_words", hits.alias("n_hit"), n_items.alias("n_items"),
+               F.sha2(F.coalesce(F.concat_ws(",", "phrase_items"), F.lit("")), 256).alias("items_sha256"), (hits > 0).alias("contaminated")]
+    rows = documents.join(matches("phrase"), "doc_id", "left")
+    if proximity:
+        rows = rows.join(matches("near"), "doc_id", "left")
+        columns += [column.alias(name) for column, name in zip(counts("near"), ("n_near_hit", "n_near_items"))]
+    return rows.select(*columns)

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from jobmart.llm import decontamination, licenses, near_duplicates, packing, pii, quality, sharding, token_counts, toxicity, warc
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -110,6 +111,18 @@ def test_proximity_finds_a_passage_with_two_words_changed(spark):
     assert [tuple(r) for r in found] == [(1, "near")]
 
 
+def test_documents_with_reworded_passages_are_dropped(spark, scratch):
+    # Made-up passage; the first document changes every ninth word, the last has its words far apart or only once.
+    passage = [f"p{i}" for i in range(40)]
+    texts = [" ".join(w if i % 9 else "other" for i, w in enumerate(passage)), "p1 p2 nothing else", " filler ".join(passage), "again and again"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tests = spark.createDataFrame([("t", " ".join(passage)), ("r", "again and " * 5)], "item_id string, text string")
+    tests.write.parquet(f"{scratch}/benchmark.parquet")
+    found = {r.doc_id: r for r in decontamination.contamination(docs, tests, proximity=True).collect()}
+    assert [(found[i].n_hit, found[i].n_near_hit > 0, found[i].n_near_items) for i in range(4)] == [(0, True, 1)] + [(0, False, 0)] * 3
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, scratch).collect()) == [1, 2, 3]
+
+
 def test_token_counts_and_pieces_equal_the_tokenizers(docs, none):
     from tokenizers import Tokenizer
 
