@@ -27,7 +27,7 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"(?<![0-9])[0-9]++(?:[ -][0-9]++)*+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "secret": r"(?i)(?<![a-z])(?:password|passwd|pwd|secret|token|api[_-]?key)[\"']?[ ]?[=:][ ]?[\"']?[^\s\"',;]{6,64}",
+    "secret": r"(?i)(?<![a-z])(?:password|passwd|pwd|secret|token|api[_-]?key)[\"']?[ ]?[=:][ ]?[\"']?[^\s\"',;]{6,}+",
 }
 #: Kinds that a format defines exactly; the others need the classifier's consent.
 EXACT = ("email", "ip", "card", "phone")

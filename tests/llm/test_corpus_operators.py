@@ -232,3 +232,10 @@ def test_personal_data_spans_and_redaction(spark):
     assert clean[0].text == "\U0001f600 [email][email]" and clean[3].text == "[phone], +1 2" and clean[0].kind == "kept"
     chance, reliability = pii.estimate_labels(np.array([[1, 1, 0], [-1, -1, 0], [1, -1, 0]]), np.array([50.0, 50.0, 2.0]))
     assert chance[0] > 0.9 > 0.1 > chance[1] and (reliability[:2] > 0.8).all()
+
+
+def test_long_secrets_are_redacted_whole(spark):
+    # Invented tokens.
+    texts = ["token=" + "aB3-" * 50 + " end", "token=" + "x" * 100 + "7 end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in pii.redact(pii.find_personal_data(docs)).orderBy("doc_id").collect()] == ["[secret] end"] * 2
