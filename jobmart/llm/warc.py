@@ -42,17 +42,17 @@ def first_copies(pages: DataFrame) -> DataFrame:
 
     ``pages`` has ``page_id``, ``url`` and ``html`` (null: empty).  Of pages with
     equal payloads of at least ``REVISIT_BYTES``, the smallest id is the holder;
-    ``refers_to`` names it on the others.  Repeated page ids stay as rows.
+    ``refers_to`` names it on the others.  Repeated page ids stay as rows,
+    each with its own payload.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
     hashed = pages.select("page_id", F.sha2(payload, 256).alias("payload_digest"), F.octet_length(payload).alias("size"))
     holders = (hashed.filter(F.col("size") >= REVISIT_BYTES).groupBy("payload_digest")
                .agg(F.min("page_id").alias("holder"), F.count(F.lit(1)).alias("copies")).filter("copies > 1"))
     revisits = (hashed.join(holders, "payload_digest").filter(F.col("page_id") != F.col("holder"))
-                .select("page_id", F.col("holder").alias("refers_to")).distinct())
-    return (pages.select("page_id", "url", payload.alias("payload"))
-            .join(stored(revisits, "revisits"), "page_id", "left")
-            .withColumn("payload_digest", F.sha2("payload", 256)))
+                .select("page_id", "payload_digest", F.col("holder").alias("refers_to")).distinct())
+    return (pages.select("page_id", "url", payload.alias("payload")).withColumn("payload_digest", F.sha2("payload", 256))
+            .join(stored(revisits, "revisits"), ["page_id", "payload_digest"], "left"))
 
 
 def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:

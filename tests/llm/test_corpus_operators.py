@@ -172,6 +172,14 @@ def test_archives_return_what_was_written(spark, scratch):
     assert [r.record_id for r in warc.read_records(index.filter("record_id = 4")).collect()] == [4]
 
 
+def test_archives_keep_every_payload_of_a_repeated_page(spark, scratch):
+    a, b, c = "<p>a</p>" * 30, "<p>b</p>" * 30, "<p>c</p>" * 30
+    pages = spark.createDataFrame([(1, "u", a), (2, "u", c), (5, "u", a), (5, "u", b), (5, "u", c), (None, "u", a)], "page_id long, url string, html string")
+    got = warc.read_records(warc.write_archives(warc.first_copies(pages), scratch)).collect()
+    assert sorted(((r.record_id, r.refers_to, r.payload) for r in got), key=str) == sorted(
+        [(1, None, a), (2, None, c), (5, 1, None), (5, None, b), (5, 2, None), (None, None, a)], key=str)
+
+
 def test_quality_measures_and_exact_bounds(docs):
     got = {r.doc_id: r for r in quality.measure(docs).collect()}
     for i, text in enumerate(TEXTS):
