@@ -1,6 +1,6 @@
 """Find personal data in texts by weak supervision, with column expressions only.
 
-Patterns propose spans.  Three labelers then vote on each: one checks the format,
+Patterns propose spans, some by known beginnings of keys or by the words before.  Three labelers then vote on each: one checks the format,
 one knows real-world values such as country codes or card issuers (a gazetteer),
 one reads the words before the span.  Nobody labels spans by hand; expectation
 maximisation estimates from the votes how reliable each labeler is, and a logistic
@@ -28,11 +28,15 @@ PATTERNS = {
     "card": r"(?<![0-9])[0-9]++(?:[ -][0-9]++)*+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     "secret": r"(?i)(?<![a-z])(?:password|passwd|pwd|secret|token|api[_-]?key)[\"']?[ ]?[=:][ ]?[\"']?[^\s\"',;]{6,}+",
+    "access_key": r"(?<![A-Za-z0-9_-])(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|sk_live_|xox[abprs]-)[A-Za-z0-9_-]{12,}+",
+    "local_phone": r"(?=[0-9(])(?<=(?i:phone|tel|mobile|fax|call)(?i: no| number)?[.:]{0,2} ?)[0-9(][ ().0-9-]+[0-9]",
 }
 #: Kinds that a format defines exactly; the others need the classifier's consent.
 EXACT = ("email", "ip", "card", "phone")
 #: A text without this sign or pattern has no span of the kind.
-NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]{2}|[0-9][ -][0-9]", "phone": r"\+[0-9]", "secret": "[=:]"}
+NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]{2}|[0-9][ -][0-9]", "phone": r"\+[0-9]", "secret": "[=:]",
+         "access_key": "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|sk_live_|xox[abprs]-",
+         "local_phone": r"(?i)(?:phone|tel|mobile|fax|call)(?: no| number)?[.:]{0,2} ?[0-9(]"}
 
 #: Values known to be real: mail providers, card issuers, country codes, names of credentials.
 KNOWN = {
@@ -41,11 +45,14 @@ KNOWN = {
     "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)",
     "phone": r"^\+(?:1|7|20|27|30|31|32|33|34|36|39|40|41|43|44|45|46|47|48|49|5[1-8]|6[0-6]|81|82|84|86|9[0-58])",
     "secret": r"(?i)^(?:password|passwd|pwd|api[_-]?key)",
+    "access_key": r"^(?:A[KS]IA[A-Z0-9]{16}$|AIza|gh[pousr]_|github_pat_|glpat-|sk_live_|xox)",
+    "local_phone": r"^(?:0[1-9]|\([0-9]{2,5}\)|[2-9][0-9]{2}[ .-][0-9]{3}[ .-])",
 }
 #: Words before a span that speak for its kind, and words that speak against any.
 CUES = {
     "email": r"(?i)mail|contact|write to", "ip": r"(?i)\bip\b|host|address|logged", "card": r"(?i)card|visa|credit|payment",
     "phone": r"(?i)phone|tel|call|mobile|fax", "secret": r"(?i)login|user|account|credential",
+    "access_key": r"(?i)key|token|secret|credential|login", "local_phone": r"(?i)phone|tel|call|mobile|fax",
 }
 COUNTER_CUES = r"(?i)version|isbn|issn|order no|invoice|part number|build"
 CONTEXT = 30
@@ -70,10 +77,12 @@ def _format_holds(kind: str, value: Column) -> Column:
                         & (F.coalesce(F.regexp_replace(part, "^0+(?=[0-9])", "").try_cast("int"), F.lit(999)) <= 255))
     if kind == "card":
         return size.between(13, 19) & F.call_function("luhn_check", digits)
-    if kind == "phone":
-        return size.between(9, 15)
+    if kind in ("phone", "local_phone"):
+        return size.between(9 if kind == "phone" else 7, 15)
     if kind == "secret":
         return value.rlike("[=:].*[0-9]") & value.rlike("[=:].*[A-Za-z]")
+    if kind == "access_key":
+        return value.rlike("[0-9]") & value.rlike("[A-Za-z]")
     return F.lit(True)
 
 
@@ -156,14 +165,14 @@ def train(docs: DataFrame) -> Callable[[Column], Column]:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with its ``text`` (null: empty) and ``spans``: kind, start and end by kind and start.
 
-    Values of the exact kinds count whenever their format holds; other proposals
-    need the trained classifier's consent.  All other columns stay; a column
+    Values of the exact kinds count whenever their format holds; on other proposals
+    the trained classifier alone decides, with the format as one vote.  All other columns stay; a column
     ``spans`` or ``proposed`` of the input is replaced.
     """
     docs = docs.drop("spans", "proposed")
     real = train(docs)
     exact = lambda span: span["kind"].isin(*EXACT)
-    wanted = F.filter("proposed", lambda span: (span["format"] > 0) & (exact(span) | real(span)))
+    wanted = F.filter("proposed", lambda span: F.when(exact(span), span["format"] > 0).otherwise(real(span)))
     spans = F.transform(wanted, lambda span: F.struct(span["kind"].alias("kind"), span["start"].alias("start"), span["end"].alias("end")))
     return propose(docs).withColumn("spans", spans).drop("proposed")
 

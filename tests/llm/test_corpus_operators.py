@@ -247,3 +247,12 @@ def test_long_secrets_are_redacted_whole(spark):
     texts = ["token=" + "aB3-" * 50 + " end", "token=" + "x" * 100 + "7 end"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert [r.text for r in pii.redact(pii.find_personal_data(docs)).orderBy("doc_id").collect()] == ["[secret] end"] * 2
+
+
+def test_the_classifier_decides_on_secrets_and_local_phones(spark):
+    # Invented addresses, numbers and passwords.
+    texts = [f"write to mail a{i}@gmail.com or phone +1 (988) 555-24{i:02d}" for i in range(40)]
+    texts += [f"user login password: abc{i}xyz" for i in range(10, 20)] + ["login password: correcthorsebattery", "tel. 0988 555 248", "version token: release", "call 12 times 3", "the key ghp_" + "a1B2" * 9]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.text for r in pii.redact(pii.find_personal_data(docs)).orderBy("doc_id").collect()]
+    assert clean[-5:] == ["login [secret]", "tel. [local_phone]", "version token: release", "call 12 times 3", "the key [access_key]"]
