@@ -35,6 +35,22 @@ NOTICES = {
     "mit": ("released under the mit license", "mit license"),
     "mpl-2.0": ("subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
 }
+#: Passages of the licences themselves, which need not name the licence: label, words and key phrase.
+PASSAGES = [
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
+     "free of charge to any person obtaining a copy of this software"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "use in source and binary forms"),
+    ("cc-by-nc", "attribution noncommercial 4 0 international", "attribution noncommercial"),
+    ("cc-by-nd", "attribution noderivatives 4 0 international", "attribution noderivatives"),
+    ("cc-by-sa", "attribution sharealike 4 0 international", "attribution sharealike"),
+]
+#: SPDX identifiers by label, alone or within an expression.  Names that also mean something else need the tag or each other.
+IDENTIFIERS = {
+    "agpl": ["agpl 3 0"], "bsd": ["bsd 2 clause", "bsd 3 clause", "identifier 0bsd"], "cc0": ["cc0 1 0"], "epl": ["epl 1 0", "epl 2 0"],
+    "apache-2.0": ["license identifier apache 2 0", "mit or apache 2 0", "apache 2 0 or mit"],
+    "gpl": ["gpl 2 0"], "gpl-3.0": ["gpl 3 0"], "lgpl": ["lgpl 2 1", "lgpl 3 0"],
+    "mit": ["license identifier mit", "mit or apache 2 0", "apache 2 0 or mit"], "mpl-2.0": ["mpl 2 0"],
+}
 #: Bytes between words once A-Z count as letters.
 BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -47,7 +63,9 @@ def _words_array(words: list[str]) -> Column:
 def _patterns() -> list[tuple[str, bool, list[str], list[str]]]:
     """(label, base, notice words, key words) of every phrase and notice."""
     base = [(label, True, phrase.split(), phrase.split()) for phrase, label in BASE_PHRASES.items()]
-    return base + [(label, False, notice.split(), key.split()) for label, (notice, key) in NOTICES.items()]
+    notices = [(label, notice, key) for label, (notice, key) in NOTICES.items()] + PASSAGES
+    tagged = [(label, name, name) for label, names in IDENTIFIERS.items() for name in names]
+    return base + [(label, False, notice.split(), key.split()) for label, notice, key in notices + tagged]
 
 
 def _offset(words: list[str], part: list[str]) -> int:

@@ -228,6 +228,15 @@ def test_licences_by_position(spark):
     assert rows[1].score == 1.0 and rows[2].score == 0.0
 
 
+def test_licence_texts_and_identifiers_without_a_name(spark):
+    texts = [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted", "// SPDX-License-Identifier: MIT",
+        "# SPDX-License-Identifier: (MIT OR Apache-2.0)", "Permission is hereby granted to enter", "Attribution-NonCommercial 4.0 International"]
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [list(r.labels) for r in rows] == [["mit"], ["bsd"], ["mit"], ["apache-2.0", "mit"], [], ["cc-by-nc"]]
+
+
 def test_personal_data_spans_and_redaction(spark):
     # Invented addresses and numbers.
     texts = ["\U0001f600 a@b.c_x@y.z", "1.2.3.4.5 999.1.1.1", "4337 1665 9846 4399", "+1 (988) 555-2485, +1 2", None, "password=abc12345", "9" * 20_000]
