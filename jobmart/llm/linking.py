@@ -19,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.llm.tables import small_side
 from jobmart.llm.words import NON_SPACE, blocks, mix, split_words, windows
 from jobmart.operators.graph import connected_components
 
 
-#: Rounds of star-shaped candidates go on while one in so many of them is a link.
-PAYING = 50
+#: Random centres per key in each round after the first.
+CENTRES = 6
+#: Bits of a set's parity map; a multiple of 64.
+PARITY_BITS = 512
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -59,14 +62,22 @@ def list_array(lists: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*lists, np.zeros(0, np.uint64)]).astype(np.uint64).view(np.int64)))
 
 
+def parity_map(shingles: np.ndarray) -> np.ndarray:
+    """A map in which each shingle flips one bit: two sets differ by at least as many shingles as their maps do by bits."""
+    odd = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def _full_sets(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        yield pa.RecordBatch.from_arrays([block.column("doc_id"), list_array(shingle_sets(block.column("text"), size))], ["doc_id", "shingles"])
+        sets = shingle_sets(block.column("text"), size)
+        yield pa.RecordBatch.from_arrays([block.column("doc_id"), list_array([parity_map(s) for s in sets]), list_array(sets)],
+                                         ["doc_id", "parity", "shingles"])
 
 
 def full_sets(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``shingles`` and their number ``n`` for each row of ``docs`` (``doc_id``, ``text``)."""
-    return (docs.select("doc_id", "text").mapInArrow(partial(_full_sets, size), "doc_id long, shingles array<long>")
+    """``doc_id``, ``shingles``, their number ``n`` and parity map for each row of ``docs`` (``doc_id``, ``text``)."""
+    return (docs.select("doc_id", "text").mapInArrow(partial(_full_sets, size), "doc_id long, parity array<long>, shingles array<long>")
             .withColumn("n", F.size("shingles")))
 
 
@@ -95,43 +106,56 @@ def several(rows: DataFrame, key: str, of: str) -> DataFrame:
     return rows.join(held, key, "left_semi")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (``u``, ``v``) whose sets share ``percent`` of their union; sizes that rule it out save the comparison."""
+def confirmed(pairs: DataFrame, name: str, sets: DataFrame, percent: int, keep: Callable[..., DataFrame]) -> DataFrame:
+    """Those of the ``pairs`` (``u``, ``v``) whose sets share ``percent`` of their union, stored as ``name``.
+
+    Sizes and parity maps rule most other pairs out before any shingles move.
+    """
     for side in ("u", "v"):
-        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}")), side)
-    left = sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a"))
-    right = sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b"))
-    common = F.size(F.array_intersect("a", "b"))
-    return (pairs.filter(F.least("n_u", "n_v") * 100 >= F.greatest("n_u", "n_v") * percent).join(left, "u").join(right, "v")
-            .select("u", "v", common.alias("common"), (F.col("n_u") + F.col("n_v")).alias("sizes"))
-            .filter(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * percent).select("u", "v"))
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("parity").alias(f"parity_{side}")), side)
+    unlike = F.aggregate(F.zip_with("parity_u", "parity_v", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, bits: total + bits)
+    likely = pairs.filter((F.least("n_u", "n_v") * 100 >= F.greatest("n_u", "n_v") * percent)
+                          & (unlike * (100 + percent) <= (F.col("n_u") + F.col("n_v")) * (100 - percent)))
+    likely = small_side(keep(likely.select("u", "v"), f"likely-{name}"))
+    left = sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a")).join(likely, "u")
+    right = sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b")).join(likely, "v")
+    common, sizes = F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b")
+    return keep(left.join(right, ["u", "v"]).select("u", "v", common.alias("common"), sizes.alias("sizes"))
+                .filter(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * percent).select("u", "v"), name)
+
+
+def with_centres(members: DataFrame, turn: int, *seed: str) -> DataFrame:
+    """``members`` with each centre ``c`` of their key that belongs to another component.
+
+    A key's centre is its least document at first.  Later rounds draw ``CENTRES``
+    random ones, by a hash of the columns ``seed``.
+    """
+    row = F.struct(*(c for c in members.columns if c != "key"))
+    orders = [F.xxhash64(F.lit(turn * CENTRES + i), *seed) for i in range(CENTRES)] if turn else [F.col("doc_id")]
+    centres = members.groupBy("key").agg(F.array_distinct(F.array(*(F.min_by(row, F.struct(order, "doc_id")) for order in orders))).alias("centres"))
+    return members.join(centres, "key").withColumn("c", F.explode("centres")).drop("centres").filter("component_id != c.component_id")
 
 
 def star_links(members: DataFrame, known: DataFrame, pairs: Callable[[DataFrame, int], DataFrame],
-               confirm: Callable[[DataFrame], DataFrame], keep: Callable[..., DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Link the members of each key through centres while that pays.
+               confirm: Callable[[DataFrame, str], DataFrame], keep: Callable[..., DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Link the members of each key through centres until a round finds no link.
 
     ``members`` has ``key`` and ``doc_id``; ``pairs`` proposes candidates from them
-    and the number of the round, ``confirm`` keeps the links among these, and
+    and the number of the round, ``confirm`` stores the links among these, and
     ``known`` holds links found before.  Returns the groups (``node``, ``component``)
     and the members, with ``component_id``, of keys that still hold several components.
-    Rounds end when fewer than one candidate in ``PAYING`` is a link; the caller
-    then has to look for links among the members that are left.
     """
     left = members.withColumn("component_id", F.col("doc_id"))
-    groups = merged(known.select(F.col("u").alias("node"), F.col("v").alias("component")), known, keep, "groups-known")
-    turn, paid = 0, True
-    while paid:
-        tried = keep(pairs(left, turn), f"candidates-{turn}")
-        links = keep(confirm(tried), f"links-{turn}")
-        found = links.count()
-        paid = found * PAYING >= max(tried.count(), 1)
-        if found or turn == 0:
-            groups = merged(groups, links, keep, f"groups-{turn}")
-            named = left.drop("component_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            left = keep(several(named.select(*members.columns, F.coalesce("component", "doc_id").alias("component_id")), "key", "component_id"),
-                        f"open-{turn}")
+    groups = known.select(F.col("u").alias("node"), F.col("v").alias("component")).limit(0)
+    links = confirm(pairs(left, 0), "links-0").unionByName(known)
+    turn = 0
+    while not links.isEmpty():
+        groups = merged(groups, links, keep, f"groups-{turn}")
+        named = left.drop("component_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        left = keep(several(named.select(*members.columns, F.coalesce("component", "doc_id").alias("component_id")), "key", "component_id"),
+                    f"open-{turn}")
         turn += 1
+        links = confirm(pairs(left, turn), f"links-{turn}")
     return groups, left
 
 

@@ -11,7 +11,7 @@ Each bucket links its members to its least member only, so a bucket of n
 documents yields n - 1 candidates, not n * n / 2.  A candidate becomes a link
 when the two full shingle sets are similar enough.  Documents whose candidate
 failed may still belong to each other: further rounds put those of a bucket
-that are left to a new centre each, until a round finds no link.
+that are left to new centres, until a round finds no link.
 
 Buckets that hold several components even then are settled exactly.  Similar sets
 share one of their rarest shingles, so a join on these finds every link that is
@@ -21,15 +21,18 @@ left, while a template common to thousands of texts yields no candidates.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmart.llm.linking import (
+    confirmed, full_sets, list_array, memberships, merged, set_classes, set_digests, several, shingle_sets, star_links, with_centres,
+)
 from jobmart.llm.tables import passing_steps, read_table, small_side, stored
-from jobmart.llm.words import NON_SPACE, blocks, mix, split_words, windows
-from jobmart.operators.graph import connected_components
+from jobmart.llm.words import blocks, mix
 from jobmart.session import ship_package
 
 SHINGLE_WORDS = 5
@@ -39,8 +42,10 @@ SIMILAR_PERCENT = 75
 RARITY_SLOTS = 1 << 20
 #: Bins of a signature; a power of two.
 BINS = 256
-#: Two documents at the least similarity miss all of 96 bands of 8 bins once in 25,000 times.
+#: Documents that share no band are never compared: about 1 in 1,000 pairs at the least similarity, far fewer above it.
 BANDS, BAND_BINS = 96, 8
+#: Bands whose keys are shuffled together.
+BANDS_AT_A_TIME = 24
 
 _random = np.random.default_rng(5381)
 #: For each attempt, the bin that an empty bin copies from.
@@ -49,26 +54,6 @@ _DONORS = _random.integers(0, BINS, (4096, BINS))
 _BAND = np.stack([_random.permutation(BINS)[:BAND_BINS] for _ in range(BANDS)])
 
 
-def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
-    """Sorted distinct shingle hashes of each text.
-
-    A text of fewer than ``size`` words is one shingle; a text without words, or null, has none.
-    """
-    words = split_words(texts, NON_SPACE, lower=True)
-    at, hashes = windows(words, size)
-    cut = np.searchsorted(at, words.bounds)
-    sets = []
-    for i, (a, b) in enumerate(zip(words.bounds, words.bounds[1:])):
-        if b - a >= size:
-            sets.append(np.unique(hashes[cut[i] : cut[i + 1]]))
-        else:
-            whole = np.uint64(b - a)
-            for h in words.hashes[a:b]:
-                whole = mix(np.array([whole ^ h]))[0]
-            sets.append(np.array([whole] if b > a else [], dtype=np.uint64))
-    return sets
-
-
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """One row of ``BINS`` values per non-empty set, densified."""
     values = np.zeros((len(sets), BINS), np.uint64)
@@ -100,54 +85,21 @@ def band_keys(values: np.ndarray) -> np.ndarray:
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        sets = shingle_sets(block.column("text"))
+        sets = shingle_sets(block.column("text"), SHINGLE_WORDS)
         sizes = np.array([len(s) for s in sets], np.int64)
+        keys = [np.zeros(0, np.uint64)] * len(sets)
         full = np.flatnonzero(sizes)
-        keys = np.zeros((len(sets), BANDS), np.uint64)
         if len(full):
-            keys[full] = band_keys(signatures([sets[i] for i in full]))
-        lists = pa.ListArray.from_arrays(
-            pa.array(np.concatenate([[0], np.cumsum((sizes > 0) * BANDS)]).astype(np.int32)), pa.array(keys[full].ravel().view(np.int64)))
-        exact = [np.array([s.sum(dtype=np.uint64), mix(s + np.uint64(1)).sum(dtype=np.uint64)]).view(np.int64) for s in sets]
-        a, b = np.array(exact).reshape(-1, 2).T
-        yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(sizes), pa.array(a), pa.array(b), lists],
+            for i, row in zip(full, band_keys(signatures([sets[i] for i in full]))):
+                keys[i] = row
+        yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(sizes), *set_digests(sets), list_array(keys)],
                                          ["doc_id", "n_shingles", "set_a", "set_b", "keys"])
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        sets = shingle_sets(block.column("text"))
-        ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-        values = pa.array(np.concatenate(sets).view(np.int64))
-        yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), values)], ["doc_id", "shingles"])
-
-
-def _star_pairs(members: DataFrame, seed: int) -> DataFrame:
-    """Candidates (u, v): each bucket's members with one of them, the centre.
-
-    ``members`` has ``key`` and ``doc_id``; the centre is the least document.
-    Under a later seed it is a random one, and ``component_id`` tells which
-    members are connected already and need no candidate.
-    """
-    order = F.xxhash64(F.lit(seed), "key", "doc_id")
-    centre = [F.min("doc_id").alias("c")] if seed == 0 else [
-        F.min_by("doc_id", order).alias("c"), F.min_by("component_id", order).alias("c_component")]
-    centres = members.groupBy("key").agg(*centre, F.count(F.lit(1)).alias("size")).filter("size > 1").drop("size")
-    apart = F.expr("doc_id != c" if seed == 0 else "component_id != c_component")
-    return (members.join(centres, "key").filter(apart)
-            .select(F.least("doc_id", "c").alias("u"), F.greatest("doc_id", "c").alias("v")).distinct())
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the ``pairs`` whose full shingle sets are similar enough; sizes that rule it out save the comparison."""
-    for side in ("u", "v"):
-        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}")), side)
-    left = sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a"))
-    right = sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b"))
-    common = F.size(F.array_intersect("a", "b"))
-    return (pairs.filter(F.least("n_u", "n_v") * 100 >= F.greatest("n_u", "n_v") * SIMILAR_PERCENT).join(left, "u").join(right, "v")
-            .select("u", "v", common.alias("common"), (F.col("n_u") + F.col("n_v")).alias("sizes"))
-            .filter(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * SIMILAR_PERCENT).select("u", "v"))
+def _star_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """Candidates (u, v): each bucket's members with its centres."""
+    met = with_centres(members, turn, "key", "doc_id")
+    return met.select(F.least("doc_id", "c.doc_id").alias("u"), F.greatest("doc_id", "c.doc_id").alias("v")).distinct()
 
 
 def _rare_shingles(open_sets: DataFrame) -> DataFrame:
@@ -183,10 +135,8 @@ def _open_pairs(members: DataFrame, sets: DataFrame, keep: Callable[..., DataFra
 
     Components meet at a shingle before their documents do, so the documents of one are never paired with each other.
     """
-    several = lambda rows, key: rows.join(
-        rows.groupBy(key).agg(F.min("component_id").alias("a"), F.max("component_id").alias("b")).filter("a < b").select(key), key, "left_semi")
-    unsettled = keep(several(members, "key").select("doc_id", "component_id").distinct(), "unsettled")
-    rare = keep(several(_rare_shingles(sets.join(small_side(unsettled), "doc_id")), "shingle"), "rare-shingles")
+    unsettled = keep(members.select("doc_id", "component_id").distinct(), "unsettled")
+    rare = keep(several(_rare_shingles(sets.join(small_side(unsettled), "doc_id")), "shingle", "component_id"), "rare-shingles")
     # The smaller set of a pair shares a shingle even earlier in its order.
     early = rare.filter(F.col("rest") * (100 + SIMILAR_PERCENT) >= F.col("n") * 2 * SIMILAR_PERCENT)
     side = lambda rows, name: rows.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "shingle"))
@@ -206,45 +156,23 @@ def _groups(docs: DataFrame, keep: Callable[..., DataFrame]) -> DataFrame:
     """Groups of ``docs`` (``doc_id``, ``text``), read from steps that ``keep`` stores."""
     ship_package(docs.sparkSession)
     sketches = keep(docs.mapInArrow(_sketches, "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"), "sketches")
-
-    # Equal sets are one class; its least document stands for it.
-    known = sketches.filter("doc_id is not null and n_shingles > 0")
-    classes = known.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("head"))
-    same = keep(known.select("doc_id", "set_a", "set_b", "n_shingles").distinct()
-                .join(classes, ["set_a", "set_b", "n_shingles"]).select("doc_id", "head"), "set-classes")
-    first = same.groupBy("doc_id").agg(F.min("head").alias("u"), F.count(F.lit(1)).alias("texts"))
-    repeated = first.filter("texts > 1").join(same, "doc_id").filter("u != head").select("u", F.col("head").alias("v"))
-    heads = known.join(same.filter("doc_id = head").select("doc_id").distinct(), "doc_id", "left_semi")
-
-    members = heads.select("doc_id", F.explode("keys").alias("key"))
-    pairs = keep(_star_pairs(members, 0), "pairs")
-    near = small_side(keep(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "candidates"))
-    sets = keep(docs.join(near, "doc_id", "left_semi").select("doc_id", "text")
-                .mapInArrow(_full_sets, "doc_id long, shingles array<long>").withColumn("n", F.size("shingles")), "shingle-sets")
-    links = keep(_confirmed(pairs, sets).unionByName(repeated), "links-0")
-    groups = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
-
-    def merged(name: str) -> DataFrame:
-        edges = links.unionByName(groups.select(F.col("component").alias("u"), F.col("node").alias("v")))
-        return keep(connected_components(edges), name)
-
-    def left_over() -> DataFrame:
-        return (heads.join(near, "doc_id", "left_semi").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                .select("doc_id", F.coalesce("component", "doc_id").alias("component_id"), F.explode("keys").alias("key")))
-
-    seed = 0
-    while not links.isEmpty():
-        groups = merged(f"groups-{seed}")
-        seed += 1
-        links = keep(_confirmed(_star_pairs(left_over(), seed), sets), f"links-{seed}")
-    links = keep(_confirmed(_open_pairs(left_over(), sets, keep), sets), "links-last")
+    classes = set_classes(sketches, keep)
+
+    # Only buckets of several documents matter later; a part of the bands at a time keeps the shuffle files small.
+    heads = sketches.join(small_side(classes.heads), "doc_id", "left_semi")
+    parts = [keep(several(heads.select("doc_id", F.explode(F.slice("keys", at + 1, BANDS_AT_A_TIME)).alias("key")), "key", "doc_id"), f"buckets-{at}")
+             for at in range(0, BANDS, BANDS_AT_A_TIME)]
+    members = reduce(DataFrame.unionByName, parts)
+    near = small_side(keep(members.select("doc_id").distinct(), "candidates"))
+    sets = keep(full_sets(docs.join(near, "doc_id", "left_semi"), SHINGLE_WORDS), "shingle-sets")
+
+    confirm = partial(confirmed, sets=sets, percent=SIMILAR_PERCENT, keep=keep)
+    groups, left = star_links(members, classes.repeated, _star_pairs, confirm, keep)
+    links = confirm(_open_pairs(left, sets, keep), "links-last")
     if not links.isEmpty():
-        groups = merged("groups-last")
-
-    joined = first.join(groups.withColumnRenamed("node", "u"), "u", "left").select("doc_id", F.coalesce("component", "u").alias("component_id"))
-    component = F.coalesce("component_id", "doc_id")
-    return (sketches.select("doc_id", "n_shingles").join(joined, "doc_id", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")))
+        groups = merged(groups, links, keep, "groups-last")
+    return (memberships(sketches, classes, groups)
+            .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id"))))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.llm.linking import (
-    confirmed, full_sets, list_array, memberships, merged, set_classes, set_digests, several, shingle_sets, star_links,
+    confirmed, full_sets, list_array, memberships, merged, set_classes, set_digests, several, shingle_sets, star_links, with_centres,
 )
 from jobmart.llm.tables import passing_steps, read_table, small_side, stored
 from jobmart.llm.words import blocks
@@ -32,20 +32,46 @@ SHINGLE_WORDS = 4
 #: Least similarity of a link, in percent of the union.
 SIMILAR_PERCENT = 85
 #: Shingles are counted in so many slots; a power of two.
-COUNT_SLOTS = 1 << 18
+COUNT_SLOTS = 1 << 20
+#: Slots whose counts travel as one row.
+SLOTS_PER_ROW = 1 << 12
 #: Most matches that a document may ask for.
 MOST_MATCHES = 8
 #: Comparing two sets costs as much as joining one posting for so many of their shingles.
-SHINGLES_PER_POSTING = 16
+SHINGLES_PER_POSTING = 64
 
 
 def _slot_counts(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many sets of a task hold a shingle of each slot."""
     counts = np.zeros(COUNT_SLOTS, np.int64)
     for block in blocks(batches):
-        counts += np.bincount(_slots(np.concatenate(shingle_sets(block.column("text"), size))), minlength=COUNT_SLOTS)
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "sets"])
+        np.add.at(counts, _slots(np.concatenate(shingle_sets(block.column("text"), size))), 1)
+    yield _count_rows(np.arange(COUNT_SLOTS // SLOTS_PER_ROW), counts)
+
+
+def _count_rows(rows: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    lists = pa.FixedSizeListArray.from_arrays(pa.array(counts.ravel()), SLOTS_PER_ROW).cast(pa.list_(pa.int64()))
+    return pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), lists], ["row", "sets"])
+
+
+def _added_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of all lists of each row."""
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for row, sets in zip(batch.column("row").to_pylist(), batch.column("sets")):
+            totals[row] = totals.get(row, 0) + sets.values.to_numpy()
+    if totals:
+        yield _count_rows(np.array(list(totals)), np.stack(list(totals.values())))
+
+
+def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
+    """In how many of all ``docs`` a shingle of each slot occurs."""
+    parts = docs.select("text").mapInArrow(partial(_slot_counts, size), "row long, sets array<long>")
+    table = parts.repartition("row").mapInArrow(_added_counts, "row long, sets array<long>").toArrow()
+    counts = np.zeros((COUNT_SLOTS // SLOTS_PER_ROW, SLOTS_PER_ROW), np.int64)
+    for row, sets in zip(table.column("row").to_pylist(), table.column("sets")):
+        counts[row] = sets.values.to_numpy()
+    return counts.ravel()
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -94,10 +120,8 @@ def _enough(pairs: DataFrame, u: str, v: str) -> DataFrame:
 
 
 def _star_matches(members: DataFrame, turn: int) -> DataFrame:
-    """Candidates (u, v): the documents of each shingle with one of them, which stands for all its shingles alike."""
-    order = F.xxhash64(F.lit(turn), "doc_id") if turn else F.col("doc_id")
-    centres = members.groupBy("key").agg(F.min_by(F.struct("doc_id", "component_id", "ask"), F.struct(order, "doc_id")).alias("c"))
-    met = members.join(centres, "key").filter("component_id != c.component_id")
+    """Candidates (u, v): the documents of each shingle with its centres, which stand for all their shingles alike."""
+    met = with_centres(members, turn, "doc_id")
     return _enough(met.select("doc_id", F.col("c.doc_id").alias("c"), F.least("ask", "c.ask").alias("asked")), "doc_id", "c")
 
 
@@ -134,10 +158,7 @@ def _open_matches(left: DataFrame, percent: int) -> DataFrame:
 def _joined(docs: DataFrame, size: int, percent: int, keep: Callable[..., DataFrame]) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
-    counted = (docs.mapInArrow(partial(_slot_counts, size), "slot long, sets long").groupBy("slot").agg(F.sum("sets").alias("sets"))).toArrow()
-    table = np.zeros(COUNT_SLOTS, np.int64)
-    table[counted.column("slot").to_numpy()] = counted.column("sets").to_numpy()
-    work = partial(_prefixes, size, percent, spark.sparkContext.broadcast(table))
+    work = partial(_prefixes, size, percent, spark.sparkContext.broadcast(shingle_counts(docs, size)))
     sketches = keep(docs.mapInArrow(work, "doc_id long, n_shingles long, set_a long, set_b long, ask long, keys array<long>"), "prefixes")
     classes = set_classes(sketches, keep)
 
@@ -148,9 +169,9 @@ def _joined(docs: DataFrame, size: int, percent: int, keep: Callable[..., DataFr
     near = small_side(keep(members.select("doc_id").distinct(), "candidates"))
     sets = keep(full_sets(docs.join(near, "doc_id", "left_semi"), size), "shingle-sets")
 
-    confirm = partial(confirmed, sets=sets, percent=percent)
+    confirm = partial(confirmed, sets=sets, percent=percent, keep=keep)
     groups, left = star_links(members, classes.repeated, _star_matches, confirm, keep)
-    links = keep(confirm(_open_matches(left, percent)), "links-last")
+    links = confirm(_open_matches(left, percent), "links-last")
     if not links.isEmpty():
         groups = merged(groups, links, keep, "groups-last")
     return memberships(sketches, classes, groups)
