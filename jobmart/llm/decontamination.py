@@ -14,7 +14,7 @@ stretch are proximity matches.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.llm.tables import read_table, stored
+from jobmart.llm.tables import passing_steps, read_table, stored
 from jobmart.llm.words import ALPHANUMERIC, blocks, split_words
 from jobmart.session import ship_package
 
@@ -51,14 +51,14 @@ def _index_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(lists, ["doc_ids", "bounds", "terms", "ends", "positions"])
 
 
-def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Write the positional index of all documents, one row per shard of about 1 MB of text, and return it.
+def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: Callable[..., DataFrame] = stored) -> DataFrame:
+    """Write the positional index of all documents through ``keep``, one row per shard of about 1 MB of text, and return it.
 
     Documents come in as they are, in any order; a null text has no words.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return stored(rows.mapInArrow(_index_rows, INDEX), "positional-index")
+    return keep(rows.mapInArrow(_index_rows, INDEX), "positional-index")
 
 
 @dataclass
@@ -239,10 +239,14 @@ def contamination(docs: DataFrame, tests: DataFrame, proximity: bool = False) ->
     items of near passages, exact ones of full windows included.  Rows that
     repeat an id share their matches; null ids never match.
     """
-    index = build_index(docs)
+    with passing_steps(docs.sparkSession, "contamination") as keep:
+        return stored(_contamination(build_index(docs, keep=keep), tests, proximity, keep), "contaminated-documents")
+
+
+def _contamination(index: DataFrame, tests: DataFrame, proximity: bool, keep: Callable[..., DataFrame]) -> DataFrame:
     documents = index.selectExpr("inline(transform(doc_ids, (d, i) -> named_struct('doc_id', d, "
                                  "'n_words', cast(bounds[i + 1] - bounds[i] as long))))")
-    passages = stored(find_passages(index, tests, proximity=proximity), "passages", batch_rows=SHARDS_AT_ONCE)
+    passages = keep(find_passages(index, tests, proximity=proximity), "passages", batch_rows=SHARDS_AT_ONCE)
 
     def matches(kind: str) -> DataFrame:
         found = passages.filter(F.col("kind") == kind)

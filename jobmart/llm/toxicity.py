@@ -23,11 +23,13 @@ from jobmart.llm.tables import read_table, stored
 from jobmart.llm.words import ALPHANUMERIC, blocks, mix, segment_hashes, split_words
 from jobmart.session import ship_package
 
-#: Labelled documents that the model is fitted on at most, and terms that it keeps.
-SAMPLE_DOCS, MODEL_TERMS = 12_000, 2048
+#: Labelled documents that the model is fitted on at most.
+SAMPLE_DOCS = 12_000
+#: Terms of the model: those most linked to the label by themselves, and the most common ones, which may tell something only beside others.
+STRONG_TERMS, COMMON_TERMS = 2048, 1024
 #: Word beginnings that are terms besides the whole word, in bytes.
 BEGINNINGS = (4, 5, 6)
-#: Documents of the sample that a term must occur in, and the least chi-squared of its link to the label.
+#: Documents of the sample that a term must occur in, and the least chi-squared of a strong term's link to the label.
 LEAST_DOCS, LEAST_STRENGTH = 4, 15.0
 FACTORS, EPOCHS, BATCH, RATE, DECAY = 8, 30, 256, 0.02, 1e-4
 #: Score from which a document counts as toxic.
@@ -84,7 +86,7 @@ def fit(terms: np.ndarray, x: np.ndarray, toxic: np.ndarray, seed: int = 3) -> F
         order = random.permutation(len(toxic))
         for part in np.array_split(order, max(1, len(order) // BATCH)):
             bias, weights, vectors = parameters
-            sample = x[part]
+            sample = x[part].astype(np.float32)
             sums = sample @ vectors
             raw = bias + sample @ weights + 0.5 * (sums**2 - sample @ vectors**2).sum(1)
             error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - toxic[part]).astype(np.float32) / len(part)
@@ -115,7 +117,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     """Fit on at most ``SAMPLE_DOCS`` labelled documents, a random sample that a hash of the id picks.
 
-    The ``MODEL_TERMS`` terms whose presence differs most between the classes take part.
+    Terms take part if their presence differs between the classes, or if they are common; these need no link to the label of their own.
     """
     ship_package(docs.sparkSession)
     sample = (labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1) and doc_id is not null").distinct()
@@ -125,10 +127,11 @@ def train(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     share = toxic / max(size, 1)
     excess = F.col("hits") - F.col("docs") * share
     strength = excess * excess / (F.col("docs") * max(share * (1 - share), 1e-9))
-    strong = (rows.mapInArrow(_term_counts, "term long, docs long, hits long").groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("hits").alias("hits"))
-              .filter(F.col("docs") >= LEAST_DOCS).select("term", strength.alias("strength")).filter(F.col("strength") >= LEAST_STRENGTH)
-              .orderBy(F.desc("strength"), "term").limit(MODEL_TERMS).collect())
-    chosen = np.sort(np.array([row["term"] for row in strong], np.int64))
+    counts = stored(rows.mapInArrow(_term_counts, "term long, docs long, hits long").groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("hits").alias("hits"))
+                    .filter(F.col("docs") >= LEAST_DOCS).select("term", "docs", strength.alias("strength")), "toxicity-terms")
+    strong = counts.filter(F.col("strength") >= LEAST_STRENGTH).orderBy(F.desc("strength"), "term").limit(STRONG_TERMS)
+    common = counts.orderBy(F.desc("docs"), "term").limit(COMMON_TERMS)
+    chosen = np.unique(np.array([row["term"] for row in strong.union(common).select("term").collect()], np.int64))
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -138,7 +141,7 @@ def train(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
 
     found = rows.mapInArrow(present, "toxic int, terms array<long>").toArrow()
     lists = found.column("terms").combine_chunks()
-    x = np.zeros((len(lists), len(chosen)), np.float32)
+    x = np.zeros((len(lists), len(chosen)), np.uint8)
     x[np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()] = 1
     return fit(chosen, x, found.column("toxic").to_numpy().astype(np.float32))
 

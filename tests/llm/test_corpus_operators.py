@@ -207,6 +207,19 @@ def test_the_machine_learns_a_pair_that_no_sum_of_weights_can():
     assert ((raw > 0) == (toxic > 0)).all()
 
 
+def test_training_finds_a_pair_whose_words_say_nothing_alone(spark):
+    # Made-up texts that are toxic if they hold both of two common words, or neither.
+    rows = []
+    for i in range(3000):
+        first, second = (int(x) for x in rng.integers(0, 2, 2))
+        rows.append((i, " ".join([*rng.choice(VOCABULARY, 30), *["alpha"] * first, *["bravo"] * second]), int(first == second)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(table, table.select("doc_id", "toxic").filter("doc_id < 2400"))
+    scored = toxicity.score(table.filter("doc_id >= 2400"), model, ["doc_id", "toxic"]).toPandas()
+    assert ((scored["score"] > 0.5) == (scored["toxic"] == 1)).mean() > 0.95
+    assert toxicity.score(table.limit(0), toxicity.train(table.limit(0), table.limit(0)), ["doc_id"]).count() == 0
+
+
 def test_toxicity_scores_unseen_documents(spark, docs):
     # Made-up insults mark the toxic half.
     rows = [(i, " ".join(rng.choice(VOCABULARY, 30)) + (" you clotpole" if i % 2 else ""), i % 2) for i in range(400)]
