@@ -1,6 +1,6 @@
 """The daily full reload: feed CSV and page archive to an audited, published star.
 
-Steps, each writing one or more layers below ``root``:
+Steps, each writing one or more layers:
 
 1. ``raw/feed``: the feed CSV landed as strings.
 2. ``extracted``: archive lines parsed and extracted; rejects kept with reasons.
@@ -10,7 +10,11 @@ Steps, each writing one or more layers below ``root``:
 6. ``trusted``: both sources merged.
 7. ``star``: five dimensions, then the fact.
 8. ``audit``: the warehouse rules; a violation stops the run before publishing.
-9. ``published``: the star copied to its published location (or a database).
+9. ``published``: one row that names the delivery whose star is current.
+
+Each delivery, known by its inputs, keeps all its layers in a folder of its own,
+``root/deliveries/<id>``.  Publishing a star only names its delivery, so dimensions
+and fact change together, and an earlier delivery can be restored at any time.
 
 Every layer write is all-or-nothing, ids and keys are hashes of the data,
 and a finished layer carries ``_SUCCESS``.  A run stopped at any point is
@@ -32,7 +36,7 @@ from jobmart.operators.audit import assert_clean, audit_star
 from jobmart.operators.cleaning import build_trusted, clean_feed, clean_web
 from jobmart.operators.extract import extract_marked
 from jobmart.plans.crawl import export_web_csv_to
-from jobmart.schemas import DIMENSIONS, FACT_TABLE, FEED_HEADERS, FEED_RAW_COLUMNS, STAR_TABLES, WEB_RAW_COLUMNS
+from jobmart.schemas import FACT_TABLE, FEED_HEADERS, FEED_RAW_COLUMNS, STAR_TABLES, WEB_RAW_COLUMNS
 from jobmart.sources import archive as A
 from jobmart.sources.csvfiles import read_csv
 from jobmart.sources.layers import is_complete, list_files, path_exists, read_layer, write_layer
@@ -67,14 +71,14 @@ def ingest_web_raw(spark: SparkSession, csv_path: str, out: str) -> DataFrame:
 
 
 class DailyLoad:
-    """The daily reload below ``root``, which replaces the layers of the day before.
+    """The daily reload below ``root``, and the star that its latest delivery published there.
 
-    A run is known by its inputs.  Started again with the same inputs, it goes on
-    from the layers it has finished; with other inputs it builds every layer anew.
+    A delivery is known by its inputs.  Loaded again with the same inputs, it goes on
+    from the layers it has finished; other inputs make another delivery.
 
     ``on_step`` is called with each step's name once its layers are complete,
-    for progress reporting.  ``publish`` writes the audited star; by default it
-    is stored below ``root/published``.
+    for progress reporting.  ``publish`` receives the tables of each star that becomes
+    current, to copy them to a database for example.
     """
 
     def __init__(self, spark: SparkSession, root: str, on_step: Callable[[str], None] | None = None,
@@ -83,28 +87,23 @@ class DailyLoad:
         self.root = root.rstrip("/")
         self.on_step = on_step or (lambda name: None)
         self.publish = publish
+        self.delivery: str | None = None
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def step(self, name: str, work: Callable[[], object]) -> None:
-        """Do ``work`` unless this run has finished it before."""
-        done = self.path(f"_runs/{self.run_id}/{name}")
-        if not is_complete(self.spark, done):
-            work()
-            write_layer(self.spark.range(1), done, files=1)
+        return f"{self.root}/deliveries/{self.delivery}/{name}"
 
     def layer(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The layer ``name`` of this run, built and written only when the run hasn't finished it yet."""
-        path = self.path(name)
-        self.step(name, lambda: write_layer(build(), path))
-        return read_layer(self.spark, path)
+        """The layer ``name`` of this delivery, built and written only when it isn't finished yet."""
+        if not is_complete(self.spark, self.path(name)):
+            write_layer(build(), self.path(name))
+        return read_layer(self.spark, self.path(name))
 
     def run(self, feed_csv: str, archive_lines: DataFrame) -> DataFrame:
+        """Load a delivery, publish its star and return the fact."""
         spark = self.spark
         lines_seen = archive_lines.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*archive_lines.columns))).first()
         inputs = [feed_csv, sorted(list_files(spark, feed_csv).items()), tuple(lines_seen)]
-        self.run_id = hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
+        self.delivery = hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
         raw_feed = self.layer("raw/feed", lambda: land_csv(spark, feed_csv, FEED_RAW_COLUMNS, FEED_HEADERS))
         self.on_step("raw_feed")
 
@@ -114,7 +113,8 @@ class DailyLoad:
                    .select("line_no", "url", "error"))
         self.on_step("extracted")
 
-        self.step("web_csv", lambda: export_web_csv_to(postings, self.path("web_csv")))
+        if not is_complete(spark, self.path("web_csv")):
+            export_web_csv_to(postings, self.path("web_csv"))
         self.on_step("web_csv")
 
         raw_web = self.layer("raw/web", lambda: land_csv(spark, self.path("web_csv"), WEB_RAW_COLUMNS, required=False))
@@ -128,17 +128,33 @@ class DailyLoad:
         self.on_step("trusted")
 
         built = star.build_star(trusted)
-        tables = {name: self.layer(f"star/{name}", lambda name=name: built[name]) for name in list(DIMENSIONS) + [FACT_TABLE]}
+        for name in STAR_TABLES:
+            self.layer(f"star/{name}", lambda name=name: built[name])
         self.on_step("star")
-
-        report = self.layer("audit", lambda: audit_star(tables))
-        assert_clean(report)
+        return self.restore(self.delivery)[FACT_TABLE]
+
+    def star_of(self, delivery: str) -> dict[str, DataFrame]:
+        """The star tables that a finished delivery keeps."""
+        folder = f"{self.root}/deliveries/{delivery}/star"
+        if not all(is_complete(self.spark, f"{folder}/{name}") for name in STAR_TABLES):
+            raise LookupError(f"no finished delivery {delivery} below {self.root}")
+        return {name: read_layer(self.spark, f"{folder}/{name}") for name in STAR_TABLES}
+
+    def restore(self, delivery: str) -> dict[str, DataFrame]:
+        """Audit the star of a kept delivery and make it the current one.
+
+        An unknown delivery, or one that breaks a warehouse rule, raises and leaves the current star in place.
+        """
+        tables = self.star_of(delivery)
+        report = f"{self.root}/deliveries/{delivery}/audit"
+        assert_clean(read_layer(self.spark, write_layer(audit_star(tables), report)))
         self.on_step("audit")
-
         if self.publish is not None:
             self.publish(tables)
-            published = tables
-        else:
-            published = {name: self.layer(f"published/{name}", lambda name=name: tables[name]) for name in STAR_TABLES}
+        write_layer(self.spark.createDataFrame([(delivery,)], "delivery string"), f"{self.root}/published")
         self.on_step("published")
-        return published[FACT_TABLE]
+        return tables
+
+    def published(self) -> dict[str, DataFrame]:
+        """The current star."""
+        return self.star_of(read_layer(self.spark, f"{self.root}/published").first()["delivery"])

@@ -127,13 +127,13 @@ def with_midpoint(rows: DataFrame) -> DataFrame:
 
 
 def train_salary(features: DataFrame) -> tuple[PipelineModel, dict]:
-    """Fit on labelled rows outside the hold-out; return the model and the hold-out median absolute % error."""
+    """Fit on labelled rows outside the hold-out; return the model and the hold-out median absolute % error (of salaries other than 0)."""
     labelled = (features.filter(F.col("midpoint").isNotNull())
                 .withColumn("log_mid", F.log1p(F.col("midpoint"))))
     train = labelled.filter(~in_holdout(F.col("job_id")))
     test = labelled.filter(in_holdout(F.col("job_id")))
     model = salary_pipeline().fit(train)
-    errors = model.transform(test).select(
+    errors = model.transform(test).filter("midpoint != 0").select(  # no error is a share of nothing
         (F.abs(F.expm1(F.col("prediction")) - F.col("midpoint")) / F.col("midpoint")).alias("ape"))
     row = errors.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("ape", 0.5).alias("mdape")).first()
     return model, {"holdout_rows": row.n, "median_abs_pct_error": row.mdape}

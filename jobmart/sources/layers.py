@@ -1,8 +1,10 @@
-"""Layer storage: all-or-nothing Parquet writes and reads of stored layers.
+"""Layer storage: all-or-nothing Parquet writes, replacements in one step, and reads of stored layers.
 
 A layer is written to a hidden staging folder next to its target and then
-moved into place with one rename, so a reader never sees a half-written layer and a job
-stopped midway leaves nothing behind under the target name.  Completed
+moved into place with one rename, so a job stopped midway leaves nothing behind
+under the target name.  Replacing a layer adds a numbered version inside its
+folder, again with one rename: readers find the old table or the new one, never
+none.  Earlier versions stay until someone deletes them on purpose.  Completed
 layers carry Spark's ``_SUCCESS`` marker, which a restart uses to skip them.
 """
 
@@ -36,9 +38,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")))
 
 
+#: Versions follow the layer's first table; Spark's own file listing skips their names.
+VERSION = "_version-"
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the later versions of a layer, oldest first."""
+    fs, hpath, _ = filesystem(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return sorted(name for name in names if name.startswith(VERSION))
+
+
 def write_layer(df: DataFrame, path: str, files: int | None = None, partition_by: list[str] | None = None,
                 fmt: str = "parquet") -> str:
-    """Replace the layer at ``path`` with ``df``, atomically.
+    """Store ``df`` as the layer at ``path``, as a new version if there is one already.
 
     ``files`` compacts the output to that many files (a shuffle); by default
     every task writes its own file in parallel.
@@ -50,29 +63,24 @@ def write_layer(df: DataFrame, path: str, files: int | None = None, partition_by
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(staging)
-    fs, target, jvm = filesystem(spark, path)
-    staged = jvm.org.apache.hadoop.fs.Path(staging)
-    if fs.exists(target):
-        retired = jvm.org.apache.hadoop.fs.Path(_sibling(path, "retired"))
-        if not fs.rename(target, retired):
-            raise IOError(f"could not move the old layer aside: {path}")
-        if not fs.rename(staged, target):
-            fs.rename(retired, target)
-            raise IOError(f"could not publish the layer: {path}")
-        fs.delete(retired, True)
-    elif not fs.rename(staged, target):
-        raise IOError(f"could not publish the layer: {path}")
+    target = path.rstrip("/")
+    if path_exists(spark, path):
+        earlier = _versions(spark, path)
+        target += f"/{VERSION}{int(earlier[-1].removeprefix(VERSION)) + 1 if earlier else 2:08d}"
+    fs, staged, jvm = filesystem(spark, staging)
+    if not fs.rename(staged, jvm.org.apache.hadoop.fs.Path(target)):
+        raise IOError(f"could not publish the layer: {target}")
     return path
 
 
 def write_compacted(df: DataFrame, path: str, files: int = 1) -> str:
-    """Replace a layer with ``files`` Parquet files (opt-in; one file means one writing task)."""
+    """Store a layer as ``files`` Parquet files (opt-in; one file means one writing task)."""
     return write_layer(df, path, files=files)
 
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a stored layer."""
-    return spark.read.parquet(path)
+    """Scan the latest version of a stored layer."""
+    return spark.read.parquet("/".join([path.rstrip("/"), *_versions(spark, path)[-1:]]))
 
 
 def list_files(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:

@@ -9,6 +9,7 @@ from jobmart.plans import etl
 from jobmart.plans.inputs import table
 from jobmart.schemas import FEED_HEADERS, FEED_RAW_COLUMNS
 from jobmart.sources.csvfiles import write_csv
+from jobmart.sources.layers import read_layer, write_layer
 
 HEADERS = {column: header for header, column in FEED_HEADERS.items()}
 
@@ -37,6 +38,41 @@ def test_next_day_replaces_the_star_and_a_restart_keeps_it(spark, small, scratch
     assert sorted(map(tuple, after.collect()), key=str) == sorted(map(tuple, alone.collect()), key=str)
 
 
+def test_an_earlier_delivery_comes_back_whole(spark, small, scratch):
+    """Inputs A, B and A again, then a restore: the star is always that of the delivery named last."""
+    feed = table(spark, small, "feed_postings").select(*FEED_RAW_COLUMNS)
+    lines = table(spark, small, "page_archive").limit(40)
+    a = write_csv(feed.limit(50), f"{scratch}/a", headers=HEADERS)
+    b = write_csv(feed.limit(200), f"{scratch}/b", headers=HEADERS)
+    load = etl.DailyLoad(spark, f"{scratch}/mart")
+
+    def current() -> dict[str, list]:
+        return {name: sorted(map(tuple, rows.collect()), key=str) for name, rows in load.published().items()}
+
+    load.run(a, lines)
+    star_a, first = current(), load.delivery
+    load.run(b, lines.limit(0))
+    star_b, second = current(), load.delivery
+    assert all(row[0].startswith("feed-") for row in star_b["fact_job_postings"])  # no web rows are left over
+    load.run(a, lines)
+    assert load.delivery == first and current() == star_a != star_b
+    load.restore(second)
+    assert current() == star_b
+    with pytest.raises(LookupError):
+        load.restore("unknown")
+    assert current() == star_b
+
+
+def test_a_replaced_layer_is_there_at_any_time(spark, scratch):
+    path = f"{scratch}/layer"
+    write_layer(spark.range(3), path)
+    before = read_layer(spark, path)
+    write_layer(before.filter("id > 0"), path)  # may read what it replaces
+    assert (before.count(), read_layer(spark, path).count()) == (3, 2)
+    write_layer(read_layer(spark, path).filter("id > 1"), path, files=1)
+    assert read_layer(spark, path).count() == 1
+
+
 def test_missing_file_or_column_raises(spark, scratch):
     with pytest.raises(FileNotFoundError):
         etl.ingest_feed_raw(spark, f"{scratch}/nowhere", f"{scratch}/raw")
