@@ -32,6 +32,8 @@ BEGINNINGS = (4, 5, 6)
 #: Documents of the sample that a term must occur in, and the least chi-squared of a strong term's link to the label.
 LEAST_DOCS, LEAST_STRENGTH = 4, 15.0
 FACTORS, EPOCHS, BATCH, RATE, DECAY = 8, 30, 256, 0.02, 1e-4
+#: Steps that a fit takes even over a few documents.
+LEAST_STEPS = 1000
 #: Score from which a document counts as toxic.
 TOXIC_FROM = 0.3
 
@@ -82,9 +84,10 @@ def fit(terms: np.ndarray, x: np.ndarray, toxic: np.ndarray, seed: int = 3) -> F
     parameters = [np.array([np.log(share / (1 - share))], np.float32), np.zeros(len(terms), np.float32),
                   random.normal(0, 0.05, (len(terms), FACTORS)).astype(np.float32)]
     slope, square, step = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters], 0
-    for _ in range(EPOCHS if len(toxic) else 0):
+    batches = max(1, len(toxic) // BATCH)
+    for _ in range(max(EPOCHS, LEAST_STEPS // batches) if len(toxic) else 0):
         order = random.permutation(len(toxic))
-        for part in np.array_split(order, max(1, len(order) // BATCH)):
+        for part in np.array_split(order, batches):
             bias, weights, vectors = parameters
             sample = x[part].astype(np.float32)
             sums = sample @ vectors
