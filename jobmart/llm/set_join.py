@@ -119,10 +119,17 @@ def _enough(pairs: DataFrame, u: str, v: str) -> DataFrame:
             .filter("shared >= asked").select("u", "v"))
 
 
-def _star_matches(members: DataFrame, turn: int) -> DataFrame:
+def _leaves_enough(rest: Column, ask: Column, sizes: Column, percent: int) -> Column:
+    """Whether a match may be among the first ``ask`` of a similar pair: enough shingles follow for the rest of the overlap."""
+    return (rest + ask - 1) * (100 + percent) >= sizes * percent
+
+
+def _star_matches(percent: int, members: DataFrame, turn: int) -> DataFrame:
     """Candidates (u, v): the documents of each shingle with its centres, which stand for all their shingles alike."""
-    met = with_centres(members, turn, "doc_id")
-    return _enough(met.select("doc_id", F.col("c.doc_id").alias("c"), F.least("ask", "c.ask").alias("asked")), "doc_id", "c")
+    met = with_centres(members, turn, "doc_id").withColumn("asked", F.least("ask", "c.ask"))
+    likely = met.filter((F.least("n", "c.n") * 100 >= F.greatest("n", "c.n") * percent)
+                        & _leaves_enough(F.least("rest", "c.rest"), F.col("asked"), F.col("n") + F.col("c.n"), percent))
+    return _enough(likely.select("doc_id", F.col("c.doc_id").alias("c"), "asked"), "doc_id", "c")
 
 
 def _open_matches(left: DataFrame, percent: int) -> DataFrame:
@@ -132,8 +139,7 @@ def _open_matches(left: DataFrame, percent: int) -> DataFrame:
     are never paired with each other.  The first matches that a pair needs leave enough
     shingles behind them for the rest of the overlap; other matches are passed over.
     """
-    def leaves_enough(rest: Column, ask: Column, sizes: Column) -> Column:
-        return (rest + ask - 1) * (100 + percent) >= sizes * percent
+    leaves_enough = partial(_leaves_enough, percent=percent)
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("key", *(F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "key"))
@@ -150,7 +156,7 @@ def _open_matches(left: DataFrame, percent: int) -> DataFrame:
            .select("key", "component_id_u", "component_id_v"))
     pairs = (met.join(side(early, "u"), ["key", "component_id_u"]).join(side(left, "v"), ["key", "component_id_v"])
              .withColumn("asked", F.least("ask_u", "ask_v"))
-             .filter((F.struct("n_u", "doc_id_u") < F.struct("n_v", "doc_id_v"))
+             .filter((F.struct("n_u", "doc_id_u") < F.struct("n_v", "doc_id_v")) & (F.col("n_u") * 100 >= F.col("n_v") * percent)
                      & leaves_enough(F.least("rest_u", "rest_v"), F.col("asked"), F.col("n_u") + F.col("n_v"))))
     return _enough(pairs, "doc_id_u", "doc_id_v")
 
@@ -170,7 +176,7 @@ def _joined(docs: DataFrame, size: int, percent: int, keep: Callable[..., DataFr
     sets = keep(full_sets(docs.join(near, "doc_id", "left_semi"), size), "shingle-sets")
 
     confirm = partial(confirmed, sets=sets, percent=percent, keep=keep)
-    groups, left = star_links(members, classes.repeated, _star_matches, confirm, keep)
+    groups, left = star_links(members, classes.repeated, partial(_star_matches, percent), confirm, keep)
     links = confirm(_open_matches(left, percent), "links-last")
     if not links.isEmpty():
         groups = merged(groups, links, keep, "groups-last")
