@@ -38,10 +38,14 @@ def collapse_ascii_ws(col: Column | str) -> Column:
     return F.trim(F.regexp_replace(c, ASCII_WS, " "))
 
 
+def folded(text: Column) -> Column:
+    """Any white-space run (no-break space too) to one space, trimmed, lower case."""
+    return F.lower(F.trim(F.regexp_replace(text, UNICODE_WS, " ")))
+
+
 def norm_key(col: Column | str) -> Column:
-    """Comparison key: NFC, any white-space run (no-break space too) to one space, trimmed, lower case."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(F.regexp_replace(nfc(c), UNICODE_WS, " ")))
+    """Comparison key: the NFC form, :func:`folded`."""
+    return folded(nfc(col))
 
 
 def is_blank(col: Column | str) -> Column:

@@ -95,6 +95,13 @@ def clean_web(raw: DataFrame, keep_empty: bool = True, with_ids: bool = True) ->
     return cleaned.select(*ordered, *[c for c in cleaned.columns if c not in ordered])
 
 
+def web_sections(raw: DataFrame, *keep: str) -> DataFrame:
+    """Every description section of the rows of :func:`clean_web`: ``job_id``, ``position``, ``title``, ``content`` and the columns ``keep``."""
+    rows = normalize_whitespace(add_ids(require_title(raw), WEB_SOURCE, True), ["job_description", *keep])
+    return (rows.select("job_id", *keep, F.posexplode(parse_sections("job_description")).alias("position", "s"))
+            .select("job_id", "position", "s.title", "s.content", *keep))
+
+
 def align_schema(df: DataFrame, columns: list[str]) -> DataFrame:
     """Select ``columns`` in order, with a typed NULL for each one that is missing."""
     return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in columns])

@@ -57,6 +57,17 @@ def usable_urls(responses: DataFrame, attempts: int = MAX_ATTEMPTS) -> DataFrame
     return responses.groupBy("url").agg(_kept(attempts).alias("kept")).filter("kept").select("url")
 
 
+def verdicts(responses: DataFrame, attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Per URL, the place of its deciding answer (``decided``) and whether that is usable (``kept``); NULL while none decides."""
+    eligible, order = _decision(attempts)
+    return responses.groupBy("url").agg(F.min(F.when(eligible, order)).alias("decided"), _kept(attempts).alias("kept"))
+
+
+def merged_verdicts(parts: DataFrame) -> DataFrame:
+    """The verdicts over all answers, from those over parts of them."""
+    return parts.groupBy("url").agg(F.min("decided").alias("decided"), F.min_by("kept", "decided").alias("kept"))
+
+
 def usable_pages(responses: DataFrame, attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Per URL, the deciding answer when it is usable: url, attempt, fetched_at, body.
 
