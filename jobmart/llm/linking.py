@@ -106,17 +106,23 @@ def several(rows: DataFrame, key: str, of: str) -> DataFrame:
     return rows.join(held, key, "left_semi")
 
 
-def confirmed(pairs: DataFrame, name: str, sets: DataFrame, percent: int, keep: Callable[..., DataFrame]) -> DataFrame:
-    """Those of the ``pairs`` (``u``, ``v``) whose sets share ``percent`` of their union, stored as ``name``.
+def confirmed(pairs: DataFrame, name: str, sets: DataFrame, percent: int, keep: Callable[..., DataFrame], compared: list[DataFrame]) -> DataFrame:
+    """Those of the ``pairs`` (``u`` < ``v``) whose sets share ``percent`` of their union, stored as ``name``.
 
     Sizes and parity maps rule most other pairs out before any shingles move.
+    ``compared`` collects the pairs whose sets were compared; none is compared twice.
     """
     for side in ("u", "v"):
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("parity").alias(f"parity_{side}")), side)
     unlike = F.aggregate(F.zip_with("parity_u", "parity_v", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, bits: total + bits)
     likely = pairs.filter((F.least("n_u", "n_v") * 100 >= F.greatest("n_u", "n_v") * percent)
                           & (unlike * (100 + percent) <= (F.col("n_u") + F.col("n_v")) * (100 - percent)))
-    likely = small_side(keep(likely.select("u", "v"), f"likely-{name}"))
+    likely = likely.select("u", "v")
+    for earlier in compared:
+        likely = likely.join(earlier, ["u", "v"], "left_anti")
+    likely = keep(likely, f"likely-{name}")
+    compared.append(likely)
+    likely = small_side(likely)
     left = sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a")).join(likely, "u")
     right = sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b")).join(likely, "v")
     common, sizes = F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b")

@@ -166,7 +166,7 @@ def _groups(docs: DataFrame, keep: Callable[..., DataFrame]) -> DataFrame:
     near = small_side(keep(members.select("doc_id").distinct(), "candidates"))
     sets = keep(full_sets(docs.join(near, "doc_id", "left_semi"), SHINGLE_WORDS), "shingle-sets")
 
-    confirm = partial(confirmed, sets=sets, percent=SIMILAR_PERCENT, keep=keep)
+    confirm = partial(confirmed, sets=sets, percent=SIMILAR_PERCENT, keep=keep, compared=[])
     groups, left = star_links(members, classes.repeated, _star_pairs, confirm, keep)
     links = confirm(_open_pairs(left, sets, keep), "links-last")
     if not links.isEmpty():

@@ -175,7 +175,7 @@ def _joined(docs: DataFrame, size: int, percent: int, keep: Callable[..., DataFr
     near = small_side(keep(members.select("doc_id").distinct(), "candidates"))
     sets = keep(full_sets(docs.join(near, "doc_id", "left_semi"), size), "shingle-sets")
 
-    confirm = partial(confirmed, sets=sets, percent=percent, keep=keep)
+    confirm = partial(confirmed, sets=sets, percent=percent, keep=keep, compared=[])
     groups, left = star_links(members, classes.repeated, partial(_star_matches, percent), confirm, keep)
     links = confirm(_open_matches(left, percent), "links-last")
     if not links.isEmpty():
