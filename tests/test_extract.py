@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+
 from jobmart.functions import html
+from jobmart.operators import extract
 from jobmart.operators.extract import extract_links, extract_postings, posting_record
 
 # A made-up posting page with the site's class names.
@@ -74,3 +77,12 @@ def test_listing_links_in_order(spark):
 def test_text_around_a_stray_less_than_sign_keeps_its_spaces():
     page = html.parse("<div class='company-name'>A < B <b> C </b><!-- x --> D</div>")
     assert html.text_nodes(page) == "A < BCD"
+
+
+def test_a_long_batch_of_pages_is_extracted_in_pieces():
+    pages = 2 * extract.PAGES_AT_A_TIME + 50
+    batch = pa.RecordBatch.from_pydict({"line_no": list(range(pages)), "html": [PAGE] * pages})
+    pieces = list(extract._posting_batches(iter([batch]), "html"))
+    assert max(p.num_rows for p in pieces) == extract.PAGES_AT_A_TIME
+    assert [n for p in pieces for n in p.column("line_no").to_pylist()] == list(range(pages))
+    assert {t for p in pieces for t in p.column("job_title").to_pylist()} == {"Kỹ sư dữ liệu"}
