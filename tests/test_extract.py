@@ -86,3 +86,12 @@ def test_a_long_batch_of_pages_is_extracted_in_pieces():
     assert max(p.num_rows for p in pieces) == extract.PAGES_AT_A_TIME
     assert [n for p in pieces for n in p.column("line_no").to_pylist()] == list(range(pages))
     assert {t for p in pieces for t in p.column("job_title").to_pylist()} == {"Kỹ sư dữ liệu"}
+
+
+def test_a_long_batch_of_listing_pages_is_searched_in_pieces():
+    pages = extract.PAGES_AT_A_TIME + 50
+    listing = '<div class="results"><a href="/viec-lam/a">a</a></div>'
+    batch = pa.RecordBatch.from_pydict({"page_no": list(range(pages)), "html": [listing] * pages})
+    pieces = list(extract._link_batches(iter([batch]), "html", "results"))
+    assert [p.num_rows for p in pieces] == [extract.PAGES_AT_A_TIME, 50]
+    assert [n for p in pieces for n in p.column("page_no").to_pylist()] == list(range(pages))
