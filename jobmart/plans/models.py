@@ -29,6 +29,8 @@ LOG = logging.getLogger(__name__)
 HOLDOUT_BUCKETS = 5
 # Predictions are positive, in million VND.
 LEAST_SALARY = 0.001
+# Training rows per task; the trees keep a number per feature of each, about 5 KB a row.
+TRAINING_ROWS = 50_000
 WORD_PATTERN = "[^\\p{L}\\p{M}\\p{N}]+"
 
 
@@ -126,13 +128,19 @@ def with_midpoint(rows: DataFrame) -> DataFrame:
     return parsed.withColumn("midpoint", F.when(ok, (F.col("salary_min") + F.col("salary_max")) / 2))
 
 
+def in_small_tasks(rows: DataFrame, size: int = TRAINING_ROWS) -> DataFrame:
+    """``rows`` dealt out by ``job_id`` to tasks of about ``size``; no more than ``size`` rows stay as they are."""
+    tasks = -(-rows.count() // size)
+    return rows.repartition(tasks, "job_id") if tasks > 1 else rows
+
+
 def train_salary(features: DataFrame) -> tuple[PipelineModel, dict]:
     """Fit on labelled rows outside the hold-out; return the model and the hold-out median absolute % error (of salaries other than 0)."""
     labelled = (features.filter(F.col("midpoint").isNotNull())
                 .withColumn("log_mid", F.log1p(F.col("midpoint"))))
     train = labelled.filter(~in_holdout(F.col("job_id")))
     test = labelled.filter(in_holdout(F.col("job_id")))
-    model = salary_pipeline().fit(train)
+    model = salary_pipeline().fit(in_small_tasks(train))
     errors = model.transform(test).filter("midpoint != 0").select(  # no error is a share of nothing
         (F.abs(F.expm1(F.col("prediction")) - F.col("midpoint")) / F.col("midpoint")).alias("ape"))
     row = errors.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("ape", 0.5).alias("mdape")).first()

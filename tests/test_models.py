@@ -41,3 +41,10 @@ def test_every_crawled_posting_gets_one_prediction(spark, small):
     crawled = trusted(spark, small).filter(F.col("source_batch").isNull())
     assert predicted.count() == crawled.count()
     assert predicted.filter(F.col("predicted_industry").isNull()).count() == 0
+
+
+def test_many_training_rows_are_dealt_to_small_tasks(spark):
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("job_id")).coalesce(1)
+    per_task = models.in_small_tasks(rows, 100).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 1000
+    assert max(r["count"] for r in per_task) < 250
