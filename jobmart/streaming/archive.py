@@ -29,7 +29,7 @@ def extracted_lines(lines: DataFrame) -> DataFrame:
     return extract_marked(A.mark_pages(A.parse_lines(lines)))
 
 
-def extract_archive(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int = 1) -> None:
+def extract_archive(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int | None = 1) -> None:
     """Extract every archive line not yet processed into ``out``, then stop.
 
     Postings and rejects go to one Parquet file sink, split by the
@@ -56,7 +56,7 @@ def extracted(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     return postings, rejects
 
 
-def latest_posting(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_trigger: int = 1) -> Versions:
+def latest_posting(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_trigger: int | None = 1) -> Versions:
     """Upsert each batch's postings into a table keyed by url; returns the table's versions.
 
     Each batch is first reduced to one candidate per url, then merged with
@@ -75,7 +75,7 @@ def latest_posting(spark: SparkSession, source: str, root: str, checkpoint: str,
 
 
 def new_postings_daily(spark: SparkSession, source: str, root: str, checkpoint: str,
-                       files_per_trigger: int = 1) -> Versions:
+                       files_per_trigger: int | None = 1) -> Versions:
     """Keep each url's earliest fetch and the count of urls first seen per UTC day.
 
     A line that arrives late with an earlier fetch time moves its url to the

@@ -44,7 +44,7 @@ class CrawlFunnel:
         """Count the URLs of the complete link file."""
         self.counts["links"].write(distinct_urls(lines, "linked"), 0)
 
-    def follow_answers(self, source: str, checkpoint: str, files_per_trigger: int = 1) -> None:
+    def follow_answers(self, source: str, checkpoint: str, files_per_trigger: int | None = 1) -> None:
         """Take in the rows that the fetch log has gained."""
         log = table_stream(self.spark, source, files_per_trigger).select("fetch_id", "url", "attempt", "status", "fetched_at", "body")
         state = MergedLog(self.spark, f"{self.root}/verdicts", verdicts(log).schema, merged_verdicts)
@@ -56,7 +56,7 @@ class CrawlFunnel:
 
         run_available(log, checkpoint, handle)
 
-    def follow_archive(self, source: str, checkpoint: str, files_per_trigger: int = 1) -> None:
+    def follow_archive(self, source: str, checkpoint: str, files_per_trigger: int | None = 1) -> None:
         """Take in the lines that the page archive has gained; each page is parsed once."""
         pages = page_outcomes(table_stream(self.spark, source, files_per_trigger))
         state = MergedLog(self.spark, f"{self.root}/outcomes", pages.schema, _outcomes_per_url)

@@ -19,14 +19,14 @@ from jobmart.streaming.batches import BatchLog, run_available
 EMITTED = T.StructType([T.StructField("url", T.StringType()), T.StructField("line_no", T.LongType())])
 
 
-def link_dedupe(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_trigger: int = 1) -> BatchLog:
+def link_dedupe(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_trigger: int | None = 1) -> BatchLog:
     """Emit each link the first time it appears; returns the log of emitted links."""
     links = read_links(table_stream(spark, source, files_per_trigger)).select("url", "line_no")
     emitted = BatchLog(spark, root, EMITTED)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy("url").agg(F.min("line_no").alias("line_no"))
-        earlier = emitted.read(before=batch_id).select("url")
+        earlier = emitted.read(before=batch_id).select("url").hint("merge")  # grows with the link file: not to be broadcast
         emitted.write(firsts.join(earlier, "url", "left_anti"), batch_id)
 
     run_available(links, checkpoint, handle)

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from jobmart.operators.stats import max_before
-from jobmart.plans import crawl
+from jobmart.plans import crawl, streams
 from jobmart.streaming import archive as SA
 from jobmart.streaming.fetches import fetch_status_hourly
 from jobmart.streaming.links import link_dedupe
@@ -140,3 +140,13 @@ def test_links_emitted_once_with_first_line(spark, scratch):
     emitted = link_dedupe(spark, src, os.path.join(scratch, "emitted"), os.path.join(scratch, "ck"))
     got = _rows(emitted.read(), ["url", "line_no"])
     assert got == [("https://a/1", 1), ("https://a/2", 2), ("https://a/3", 5), ("https://a/4", 8)]
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, small, scratch):
+    for name, order in [("link_lines", "line_no"), ("fetch_log", "fetch_id")]:
+        _deliver(pq.read_table(os.path.join(small, f"{name}.parquet")), order, os.path.join(scratch, f"{name}.parquet"), 4, 0, 4)
+    emitted = link_dedupe(spark, os.path.join(scratch, "link_lines.parquet"), os.path.join(scratch, "emitted"), os.path.join(scratch, "ck"),
+                          files_per_trigger=None)
+    assert [r.batch_id for r in emitted.read().select("batch_id").distinct().collect()] == [0]
+    cols = ["url", "line_no"]
+    assert _rows(emitted.read(), cols) == _rows(streams.stream_link_dedupe(spark, small), cols)
