@@ -150,3 +150,5 @@ def test_a_backlog_of_small_files_is_one_batch(spark, small, scratch):
     assert [r.batch_id for r in emitted.read().select("batch_id").distinct().collect()] == [0]
     cols = ["url", "line_no"]
     assert _rows(emitted.read(), cols) == _rows(streams.stream_link_dedupe(spark, small), cols)
+    cols = ["window_start", "status", "responses"]
+    assert _rows(streams.stream_fetch_status_hourly(spark, scratch), cols) == _rows(streams.stream_fetch_status_hourly(spark, small), cols)
