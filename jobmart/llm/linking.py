@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -117,10 +117,10 @@ def confirmed(pairs: DataFrame, name: str, sets: DataFrame, percent: int, keep:
     unlike = F.aggregate(F.zip_with("parity_u", "parity_v", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, bits: total + bits)
     likely = pairs.filter((F.least("n_u", "n_v") * 100 >= F.greatest("n_u", "n_v") * percent)
                           & (unlike * (100 + percent) <= (F.col("n_u") + F.col("n_v")) * (100 - percent)))
-    likely = likely.select("u", "v")
-    for earlier in compared:
-        likely = likely.join(earlier, ["u", "v"], "left_anti")
-    likely = keep(likely, f"likely-{name}")
+    likely = keep(likely.select("u", "v"), f"likely-{name}")
+    if compared:
+        # Only stored pairs are looked up; the planner would look up every candidate, before most are ruled out.
+        likely = keep(likely.join(reduce(DataFrame.unionByName, compared), ["u", "v"], "left_anti"), f"new-{name}")
     compared.append(likely)
     likely = small_side(likely)
     left = sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a")).join(likely, "u")
@@ -130,16 +130,18 @@ def confirmed(pairs: DataFrame, name: str, sets: DataFrame, percent: int, keep:
                 .filter(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * percent).select("u", "v"), name)
 
 
-def with_centres(members: DataFrame, turn: int, *seed: str) -> DataFrame:
+def with_centres(members: DataFrame, turn: int) -> DataFrame:
     """``members`` with each centre ``c`` of their key that belongs to another component.
 
     A key's centre is its least document at first.  Later rounds draw ``CENTRES``
-    random ones, by a hash of the columns ``seed``.
+    random ones.  Keys that hold the same documents draw the same centres, so that
+    these documents meet few centres however many keys they share.
     """
     row = F.struct(*(c for c in members.columns if c != "key"))
-    orders = [F.xxhash64(F.lit(turn * CENTRES + i), *seed) for i in range(CENTRES)] if turn else [F.col("doc_id")]
+    orders = [F.xxhash64(F.lit(turn * CENTRES + i), "doc_id") for i in range(CENTRES)] if turn else [F.col("doc_id")]
     centres = members.groupBy("key").agg(F.array_distinct(F.array(*(F.min_by(row, F.struct(order, "doc_id")) for order in orders))).alias("centres"))
-    return members.join(centres, "key").withColumn("c", F.explode("centres")).drop("centres").filter("component_id != c.component_id")
+    others = F.filter("centres", lambda c: c["component_id"] != F.col("component_id"))
+    return members.join(centres, "key").withColumn("c", F.explode(others)).drop("centres")
 
 
 def star_links(members: DataFrame, known: DataFrame, pairs: Callable[[DataFrame, int], DataFrame],

@@ -98,7 +98,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _star_pairs(members: DataFrame, turn: int) -> DataFrame:
     """Candidates (u, v): each bucket's members with its centres."""
-    met = with_centres(members, turn, "key", "doc_id")
+    met = with_centres(members, turn)
     return met.select(F.least("doc_id", "c.doc_id").alias("u"), F.greatest("doc_id", "c.doc_id").alias("v")).distinct()
 
 
@@ -145,8 +145,12 @@ def _open_pairs(members: DataFrame, sets: DataFrame, keep: Callable[..., DataFra
     met = (bounds(early, "u").join(bounds(rare, "v"), "shingle")
            .filter((F.col("component_id_u") != F.col("component_id_v")) & (F.col("least_u") <= F.col("most_v"))
                    & (F.least("rest_u", "rest_v") * (100 + SIMILAR_PERCENT) >= (F.col("least_u") + F.col("least_v")) * SIMILAR_PERCENT))
-           .select("shingle", "component_id_u", "component_id_v"))
-    pairs = (met.join(side(early, "u"), ["shingle", "component_id_u"]).join(side(rare, "v"), ["shingle", "component_id_v"])
+           .select("shingle", "component_id_u", "component_id_v", "least_v", "most_v", F.col("rest_v").alias("furthest_v")))
+    # A document meets another component's bounds before it meets that component's documents.
+    likely = (met.join(side(early, "u"), ["shingle", "component_id_u"])
+              .filter((F.col("n_u") <= F.col("most_v"))
+                      & (F.least("rest_u", "furthest_v") * (100 + SIMILAR_PERCENT) >= (F.col("n_u") + F.greatest("n_u", "least_v")) * SIMILAR_PERCENT)))
+    pairs = (likely.join(side(rare, "v"), ["shingle", "component_id_v"])
              .filter((F.col("n_u") <= F.col("n_v"))
                      & (F.least("rest_u", "rest_v") * (100 + SIMILAR_PERCENT) >= (F.col("n_u") + F.col("n_v")) * SIMILAR_PERCENT)))
     return pairs.select(F.least("doc_id_u", "doc_id_v").alias("u"), F.greatest("doc_id_u", "doc_id_v").alias("v")).distinct()

@@ -126,7 +126,7 @@ def _leaves_enough(rest: Column, ask: Column, sizes: Column, percent: int) -> Co
 
 def _star_matches(percent: int, members: DataFrame, turn: int) -> DataFrame:
     """Candidates (u, v): the documents of each shingle with its centres, which stand for all their shingles alike."""
-    met = with_centres(members, turn, "doc_id").withColumn("asked", F.least("ask", "c.ask"))
+    met = with_centres(members, turn).withColumn("asked", F.least("ask", "c.ask"))
     likely = met.filter((F.least("n", "c.n") * 100 >= F.greatest("n", "c.n") * percent)
                         & _leaves_enough(F.least("rest", "c.rest"), F.col("asked"), F.col("n") + F.col("c.n"), percent))
     return _enough(likely.select("doc_id", F.col("c.doc_id").alias("c"), "asked"), "doc_id", "c")
