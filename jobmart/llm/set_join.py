@@ -153,8 +153,12 @@ def _open_matches(left: DataFrame, percent: int) -> DataFrame:
     met = (side(spans(early), "u").join(side(spans(left), "v"), "key")
            .filter((F.col("component_id_u") != F.col("component_id_v")) & (F.col("least_u") <= F.col("most_v"))
                    & leaves_enough(F.least("rest_u", "rest_v"), F.least("ask_u", "ask_v"), F.col("least_u") + F.col("least_v")))
-           .select("key", "component_id_u", "component_id_v"))
-    pairs = (met.join(side(early, "u"), ["key", "component_id_u"]).join(side(left, "v"), ["key", "component_id_v"])
+           .select("key", "component_id_u", "component_id_v", "least_v", "most_v", F.col("rest_v").alias("furthest_v"), F.col("ask_v").alias("most_asked_v")))
+    # A document meets another component's bounds before it meets that component's documents.
+    likely = (met.join(side(early, "u"), ["key", "component_id_u"])
+              .filter((F.col("n_u") <= F.col("most_v")) & (F.col("n_u") * 100 >= F.col("least_v") * percent)
+                      & leaves_enough(F.least("rest_u", "furthest_v"), F.least("ask_u", "most_asked_v"), F.col("n_u") + F.greatest("n_u", "least_v"))))
+    pairs = (likely.join(side(left, "v"), ["key", "component_id_v"])
              .withColumn("asked", F.least("ask_u", "ask_v"))
              .filter((F.struct("n_u", "doc_id_u") < F.struct("n_v", "doc_id_v")) & (F.col("n_u") * 100 >= F.col("n_v") * percent)
                      & leaves_enough(F.least("rest_u", "rest_v"), F.col("asked"), F.col("n_u") + F.col("n_v"))))
