@@ -106,11 +106,13 @@ def several(rows: DataFrame, key: str, of: str) -> DataFrame:
     return rows.join(held, key, "left_semi")
 
 
-def confirmed(pairs: DataFrame, name: str, sets: DataFrame, percent: int, keep: Callable[..., DataFrame], compared: list[DataFrame]) -> DataFrame:
+def confirmed(pairs: DataFrame, name: str, sets: DataFrame, percent: int, keep: Callable[..., DataFrame], compared: list[DataFrame],
+              shingles_of: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
     """Those of the ``pairs`` (``u`` < ``v``) whose sets share ``percent`` of their union, stored as ``name``.
 
     Sizes and parity maps rule most other pairs out before any shingles move.
     ``compared`` collects the pairs whose sets were compared; none is compared twice.
+    ``shingles_of`` makes the full sets of the pairs that are left, if ``sets`` lacks ``shingles``.
     """
     for side in ("u", "v"):
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("parity").alias(f"parity_{side}")), side)
@@ -122,6 +124,8 @@ def confirmed(pairs: DataFrame, name: str, sets: DataFrame, percent: int, keep:
         # Only stored pairs are looked up; the planner would look up every candidate, before most are ruled out.
         likely = keep(likely.join(reduce(DataFrame.unionByName, compared), ["u", "v"], "left_anti"), f"new-{name}")
     compared.append(likely)
+    if shingles_of:
+        sets = shingles_of(likely, name)
     likely = small_side(likely)
     left = sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a")).join(likely, "u")
     right = sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b")).join(likely, "v")
@@ -145,8 +149,8 @@ def with_centres(members: DataFrame, turn: int) -> DataFrame:
 
 
 def star_links(members: DataFrame, known: DataFrame, pairs: Callable[[DataFrame, int], DataFrame],
-               confirm: Callable[[DataFrame, str], DataFrame], keep: Callable[..., DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Link the members of each key through centres until a round finds no link.
+               confirm: Callable[[DataFrame, str], DataFrame], keep: Callable[..., DataFrame], worthwhile: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Link the members of each key through centres until a round finds fewer than ``worthwhile`` links.
 
     ``members`` has ``key`` and ``doc_id``; ``pairs`` proposes candidates from them
     and the number of the round, ``confirm`` stores the links among these, and
@@ -162,6 +166,8 @@ def star_links(members: DataFrame, known: DataFrame, pairs: Callable[[DataFrame,
         named = left.drop("component_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         left = keep(several(named.select(*members.columns, F.coalesce("component", "doc_id").alias("component_id")), "key", "component_id"),
                     f"open-{turn}")
+        if links.count() < worthwhile:
+            break
         turn += 1
         links = confirm(pairs(left, turn), f"links-{turn}")
     return groups, left

@@ -18,11 +18,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmart.llm.linking import (
-    confirmed, full_sets, list_array, memberships, merged, set_classes, set_digests, several, shingle_sets, star_links, with_centres,
+    confirmed, full_sets, list_array, memberships, merged, parity_map, set_classes, set_digests, shingle_sets, star_links, with_centres,
 )
 from jobmart.llm.tables import passing_steps, read_table, small_side, stored
 from jobmart.llm.words import blocks
@@ -39,6 +39,8 @@ SLOTS_PER_ROW = 1 << 12
 MOST_MATCHES = 8
 #: Comparing two sets costs as much as joining one posting for so many of their shingles.
 SHINGLES_PER_POSTING = 64
+#: A round of centres pays while it links one in so many documents.
+LINKED_A_ROUND = 100
 
 
 def _slot_counts(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +93,7 @@ def matches_to_ask(others: np.ndarray, shortest: int) -> int:
 
 
 def _prefixes(size: int, percent: int, counts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size and digest of each set, its prefix (``keys``) and the matches it asks for (``ask``)."""
+    """Size, digest and parity map of each set, its prefix (``keys``) and the matches it asks for (``ask``)."""
     table = counts.value
     usual = int(np.median(table))
     for block in blocks(batches):
@@ -109,8 +111,16 @@ def _prefixes(size: int, percent: int, counts, batches: Iterator[pa.RecordBatch]
             asks.append(matches_to_ask(np.maximum(held[order] - usual - 1, 0), shortest))
             keys.append(shingles[order[: shortest + asks[-1] - 1]])
         yield pa.RecordBatch.from_arrays(
-            [block.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *set_digests(sets), pa.array(asks, pa.int64()), list_array(keys)],
-            ["doc_id", "n_shingles", "set_a", "set_b", "ask", "keys"])
+            [block.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *set_digests(sets), list_array([parity_map(s) for s in sets]),
+             pa.array(asks, pa.int64()), list_array(keys)],
+            ["doc_id", "n_shingles", "set_a", "set_b", "parity", "ask", "keys"])
+
+
+def _shared(postings: DataFrame) -> DataFrame:
+    """The postings whose ``key`` several documents hold; most are dropped here, so they are shuffled only once."""
+    same_key = Window.partitionBy("key")
+    return (postings.withColumn("least", F.min("doc_id").over(same_key)).withColumn("most", F.max("doc_id").over(same_key))
+            .filter("least < most").drop("least", "most"))
 
 
 def _enough(pairs: DataFrame, u: str, v: str) -> DataFrame:
@@ -169,18 +179,26 @@ def _joined(docs: DataFrame, size: int, percent: int, keep: Callable[..., DataFr
     spark = docs.sparkSession
     ship_package(spark)
     work = partial(_prefixes, size, percent, spark.sparkContext.broadcast(shingle_counts(docs, size)))
-    sketches = keep(docs.mapInArrow(work, "doc_id long, n_shingles long, set_a long, set_b long, ask long, keys array<long>"), "prefixes")
+    sketches = keep(docs.mapInArrow(work, "doc_id long, n_shingles long, set_a long, set_b long, parity array<long>, ask long, keys array<long>"),
+                    "prefixes")
     classes = set_classes(sketches, keep)
 
     postings = (sketches.join(small_side(classes.heads), "doc_id", "left_semi").filter("n_shingles > 0")
                 .select("doc_id", F.col("n_shingles").alias("n"), "ask", F.posexplode("keys").alias("at", "key"))
                 .select("key", "doc_id", "n", "ask", (F.col("n") - F.col("at")).alias("rest")))
-    members = keep(several(postings, "key", "doc_id"), "postings")
-    near = small_side(keep(members.select("doc_id").distinct(), "candidates"))
-    sets = keep(full_sets(docs.join(near, "doc_id", "left_semi"), size), "shingle-sets")
-
-    confirm = partial(confirmed, sets=sets, percent=percent, keep=keep, compared=[])
-    groups, left = star_links(members, classes.repeated, partial(_star_matches, percent), confirm, keep)
+    members = keep(_shared(postings), "postings")
+    near = keep(members.select("doc_id").distinct(), "candidates")
+    count = near.count()
+    maps = keep(sketches.join(small_side(near), "doc_id", "left_semi").select("doc_id", F.col("n_shingles").alias("n"), "parity"), "parity-maps")
+
+    def shingles_of(pairs: DataFrame, name: str) -> DataFrame:
+        """Full sets of the documents in ``pairs``; those of all candidates would take more disk than the texts."""
+        ids = keep(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), f"compared-{name}")
+        return keep(full_sets(docs.join(small_side(ids), "doc_id", "left_semi"), size), f"shingle-sets-{name}")
+
+    confirm = partial(confirmed, sets=maps, percent=percent, keep=keep, compared=[], shingles_of=shingles_of)
+    # The last step finds every link that is left, so rounds of centres end once they connect few documents.
+    groups, left = star_links(members, classes.repeated, partial(_star_matches, percent), confirm, keep, count // LINKED_A_ROUND)
     links = confirm(_open_matches(left, percent), "links-last")
     if not links.isEmpty():
         groups = merged(groups, links, keep, "groups-last")
