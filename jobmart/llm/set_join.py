@@ -14,7 +14,7 @@ Only then are their full sets compared.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmart.llm.linking import (
-    confirmed, full_sets, list_array, memberships, merged, parity_map, set_classes, set_digests, shingle_sets, star_links, with_centres,
+    PARITY_BITS, confirmed, full_sets, list_array, memberships, merged, parity_map, set_classes, set_digests, shingle_sets, star_links, with_centres,
 )
 from jobmart.llm.tables import passing_steps, read_table, small_side, stored
 from jobmart.llm.words import blocks
@@ -134,11 +134,23 @@ def _leaves_enough(rest: Column, ask: Column, sizes: Column, percent: int) -> Co
     return (rest + ask - 1) * (100 + percent) >= sizes * percent
 
 
+def _folded(half: int) -> Column:
+    """Every second word of a parity map in one: a smaller map of the same set, to travel with each posting."""
+    return reduce(Column.bitwiseXOR, [F.col("parity")[at] for at in range(half, PARITY_BITS // 64, 2)])
+
+
+def _alike(one: tuple[str, str, str], other: tuple[str, str, str], percent: int) -> Column:
+    """Whether two sets may link by their sizes and small maps (``n``, ``even``, ``odd``)."""
+    unlike = sum((F.bit_count(F.col(a).bitwiseXOR(F.col(b))) for a, b in zip(one[1:], other[1:])), F.lit(0))
+    return unlike * (100 + percent) <= (F.col(one[0]) + F.col(other[0])) * (100 - percent)
+
+
 def _star_matches(percent: int, members: DataFrame, turn: int) -> DataFrame:
     """Candidates (u, v): the documents of each shingle with its centres, which stand for all their shingles alike."""
     met = with_centres(members, turn).withColumn("asked", F.least("ask", "c.ask"))
     likely = met.filter((F.least("n", "c.n") * 100 >= F.greatest("n", "c.n") * percent)
-                        & _leaves_enough(F.least("rest", "c.rest"), F.col("asked"), F.col("n") + F.col("c.n"), percent))
+                        & _leaves_enough(F.least("rest", "c.rest"), F.col("asked"), F.col("n") + F.col("c.n"), percent)
+                        & _alike(("n", "even", "odd"), ("c.n", "c.even", "c.odd"), percent))
     return _enough(likely.select("doc_id", F.col("c.doc_id").alias("c"), "asked"), "doc_id", "c")
 
 
@@ -171,7 +183,8 @@ def _open_matches(left: DataFrame, percent: int) -> DataFrame:
     pairs = (likely.join(side(left, "v"), ["key", "component_id_v"])
              .withColumn("asked", F.least("ask_u", "ask_v"))
              .filter((F.struct("n_u", "doc_id_u") < F.struct("n_v", "doc_id_v")) & (F.col("n_u") * 100 >= F.col("n_v") * percent)
-                     & leaves_enough(F.least("rest_u", "rest_v"), F.col("asked"), F.col("n_u") + F.col("n_v"))))
+                     & leaves_enough(F.least("rest_u", "rest_v"), F.col("asked"), F.col("n_u") + F.col("n_v"))
+                     & _alike(("n_u", "even_u", "odd_u"), ("n_v", "even_v", "odd_v"), percent)))
     return _enough(pairs, "doc_id_u", "doc_id_v")
 
 
@@ -184,8 +197,9 @@ def _joined(docs: DataFrame, size: int, percent: int, keep: Callable[..., DataFr
     classes = set_classes(sketches, keep)
 
     postings = (sketches.join(small_side(classes.heads), "doc_id", "left_semi").filter("n_shingles > 0")
-                .select("doc_id", F.col("n_shingles").alias("n"), "ask", F.posexplode("keys").alias("at", "key"))
-                .select("key", "doc_id", "n", "ask", (F.col("n") - F.col("at")).alias("rest")))
+                .select("doc_id", F.col("n_shingles").alias("n"), "ask", _folded(0).alias("even"), _folded(1).alias("odd"),
+                        F.posexplode("keys").alias("at", "key"))
+                .select("key", "doc_id", "n", "ask", (F.col("n") - F.col("at")).alias("rest"), "even", "odd"))
     members = keep(_shared(postings), "postings")
     near = keep(members.select("doc_id").distinct(), "candidates")
     count = near.count()

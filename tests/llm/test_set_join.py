@@ -70,13 +70,14 @@ def test_costly_prefixes_ask_for_more_matches():
     assert set_join.matches_to_ask(np.array([9]), 1) == 1
 
 
-def test_full_sets_are_made_only_for_compared_documents(spark, monkeypatch):
-    """Texts that share a notice meet, but their sizes and maps already tell them apart."""
-    made = []
-    full_sets = set_join.full_sets
+def test_unlike_texts_are_told_apart_before_their_sets_are_made(spark, monkeypatch):
+    """Texts that share a notice meet, but their sizes and maps already rule out a link."""
+    proposed, made = [], []
+    confirmed, full_sets = set_join.confirmed, set_join.full_sets
+    monkeypatch.setattr(set_join, "confirmed", lambda pairs, *a, **kw: proposed.append(pairs.count()) or confirmed(pairs, *a, **kw))
     monkeypatch.setattr(set_join, "full_sets", lambda docs, size: made.append(docs.count()) or full_sets(docs, size))
-    texts = [" ".join(NOTICE + [f"own{n}-{k}" for k in range(15)]) for n in range(60)] + [" ".join(LETTER), _changed(LETTER, 1)]
+    texts = [" ".join(NOTICE + [f"own{n}-{k}" for k in range(18)]) for n in range(60)] + [" ".join(LETTER), _changed(LETTER, 1)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     groups = {r.doc_id: r.component_id for r in set_join.similar_groups(docs).collect()}
     assert groups == {i: min(i, 60) for i in range(62)}
-    assert sum(made) == 2
+    assert (proposed[0] < 15, sum(made)) == (True, 2), (proposed, made)
