@@ -139,21 +139,73 @@ def _folded(half: int) -> Column:
     return reduce(Column.bitwiseXOR, [F.col("parity")[at] for at in range(half, PARITY_BITS // 64, 2)])
 
 
-def _alike(one: tuple[str, str, str], other: tuple[str, str, str], percent: int) -> Column:
-    """Whether two sets may link by their sizes and small maps (``n``, ``even``, ``odd``)."""
-    unlike = sum((F.bit_count(F.col(a).bitwiseXOR(F.col(b))) for a, b in zip(one[1:], other[1:])), F.lit(0))
+def _alike(one: tuple, other: tuple, percent: int) -> Column:
+    """Whether two sets may link by their sizes and small maps.
+
+    Each side names its size and, for each half of its map, the bits that all its sets
+    have and those that any has; a single set has the same of both.
+    """
+    only = lambda a, b: F.bit_count(F.col(a[0]).bitwiseAND(F.bitwise_not(F.col(b[1]))))
+    unlike = sum((only(a, b) + only(b, a) for a, b in zip(one[1:], other[1:])), F.lit(0))
     return unlike * (100 + percent) <= (F.col(one[0]) + F.col(other[0])) * (100 - percent)
 
 
+def _set_map(size: str, even: str, odd: str) -> tuple:
+    return size, (even, even), (odd, odd)
+
+
 def _star_matches(percent: int, members: DataFrame, turn: int) -> DataFrame:
     """Candidates (u, v): the documents of each shingle with its centres, which stand for all their shingles alike."""
     met = with_centres(members, turn).withColumn("asked", F.least("ask", "c.ask"))
     likely = met.filter((F.least("n", "c.n") * 100 >= F.greatest("n", "c.n") * percent)
                         & _leaves_enough(F.least("rest", "c.rest"), F.col("asked"), F.col("n") + F.col("c.n"), percent)
-                        & _alike(("n", "even", "odd"), ("c.n", "c.even", "c.odd"), percent))
+                        & _alike(_set_map("n", "even", "odd"), _set_map("c.n", "c.even", "c.odd"), percent))
     return _enough(likely.select("doc_id", F.col("c.doc_id").alias("c"), "asked"), "doc_id", "c")
 
 
+def _side(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select("key", *(F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "key"))
+
+
+def _early(left: DataFrame, percent: int) -> DataFrame:
+    """The postings by which the smaller set of a pair can meet the other: it does so early in its order."""
+    return left.filter(_leaves_enough(F.col("rest"), F.col("ask"), 2 * F.col("n"), percent))
+
+
+def _meetings(left: DataFrame, percent: int) -> DataFrame:
+    """Documents (``_u``) with each other component (``_v``) at a shingle that may hold a larger set similar to theirs.
+
+    What the component's sets there have in common decides, first with what those of the
+    document's own component have in common, then with the document itself.  Many unlike
+    texts around a common phrase are so told apart before they are paired.
+    """
+    leaves_enough = partial(_leaves_enough, percent=percent)
+
+    def spans(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("key", "component_id").agg(
+            F.min("n").alias("least"), F.max("n").alias("most"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+            F.max("rest").alias("furthest"), F.max("ask").alias("most_asked"),
+            *(how(half).alias(f"{half}_{name}") for half in ("even", "odd") for how, name in ((F.bit_and, "all"), (F.bit_or, "any"))))
+
+    def span_map(side: str) -> tuple:
+        return f"most_{side}", (f"even_all_{side}", f"even_any_{side}"), (f"odd_all_{side}", f"odd_any_{side}")
+
+    def before(size: str, doc: str) -> Column:
+        return (F.col(size) < F.col("most_v")) | ((F.col(size) == F.col("most_v")) & (F.col(doc) < F.col("last_v")))
+
+    early = _early(left, percent)
+    met = (_side(spans(early), "u").join(_side(spans(left), "v"), "key")
+           .filter((F.col("component_id_u") != F.col("component_id_v")) & before("least_u", "first_u")
+                   & (F.col("most_u") * 100 >= F.col("least_v") * percent)
+                   & leaves_enough(F.least("furthest_u", "furthest_v"), F.least("most_asked_u", "most_asked_v"), F.col("least_u") + F.col("least_v"))
+                   & _alike(span_map("u"), span_map("v"), percent)))
+    return (met.select("key", "component_id_u", *(c for c in met.columns if c.endswith("_v"))).join(_side(early, "u"), ["key", "component_id_u"])
+            .filter(before("n_u", "doc_id_u") & (F.col("n_u") * 100 >= F.col("least_v") * percent)
+                    & leaves_enough(F.least("rest_u", "furthest_v"), F.least("ask_u", "most_asked_v"), F.col("n_u") + F.greatest("n_u", "least_v"))
+                    & _alike(_set_map("n_u", "even_u", "odd_u"), span_map("v"), percent))
+            .select("key", "component_id_v", "doc_id_u", "n_u", "ask_u", "rest_u", "even_u", "odd_u"))
+
+
 def _open_matches(left: DataFrame, percent: int) -> DataFrame:
     """Every pair of documents from two components that share as many prefix shingles as asked for.
 
@@ -161,30 +213,11 @@ def _open_matches(left: DataFrame, percent: int) -> DataFrame:
     are never paired with each other.  The first matches that a pair needs leave enough
     shingles behind them for the rest of the overlap; other matches are passed over.
     """
-    leaves_enough = partial(_leaves_enough, percent=percent)
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("key", *(F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "key"))
-
-    def spans(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("key", "component_id").agg(
-            F.min("n").alias("least"), F.max("n").alias("most"), F.max("rest").alias("rest"), F.max("ask").alias("ask"))
-
-    # The smaller set of a pair meets the other early in its order.
-    early = left.filter(leaves_enough(F.col("rest"), F.col("ask"), 2 * F.col("n")))
-    met = (side(spans(early), "u").join(side(spans(left), "v"), "key")
-           .filter((F.col("component_id_u") != F.col("component_id_v")) & (F.col("least_u") <= F.col("most_v"))
-                   & leaves_enough(F.least("rest_u", "rest_v"), F.least("ask_u", "ask_v"), F.col("least_u") + F.col("least_v")))
-           .select("key", "component_id_u", "component_id_v", "least_v", "most_v", F.col("rest_v").alias("furthest_v"), F.col("ask_v").alias("most_asked_v")))
-    # A document meets another component's bounds before it meets that component's documents.
-    likely = (met.join(side(early, "u"), ["key", "component_id_u"])
-              .filter((F.col("n_u") <= F.col("most_v")) & (F.col("n_u") * 100 >= F.col("least_v") * percent)
-                      & leaves_enough(F.least("rest_u", "furthest_v"), F.least("ask_u", "most_asked_v"), F.col("n_u") + F.greatest("n_u", "least_v"))))
-    pairs = (likely.join(side(left, "v"), ["key", "component_id_v"])
+    pairs = (_meetings(left, percent).join(_side(left, "v"), ["key", "component_id_v"])
              .withColumn("asked", F.least("ask_u", "ask_v"))
              .filter((F.struct("n_u", "doc_id_u") < F.struct("n_v", "doc_id_v")) & (F.col("n_u") * 100 >= F.col("n_v") * percent)
-                     & leaves_enough(F.least("rest_u", "rest_v"), F.col("asked"), F.col("n_u") + F.col("n_v"))
-                     & _alike(("n_u", "even_u", "odd_u"), ("n_v", "even_v", "odd_v"), percent)))
+                     & _leaves_enough(F.least("rest_u", "rest_v"), F.col("asked"), F.col("n_u") + F.col("n_v"), percent)
+                     & _alike(_set_map("n_u", "even_u", "odd_u"), _set_map("n_v", "even_v", "odd_v"), percent)))
     return _enough(pairs, "doc_id_u", "doc_id_v")
 
 
